@@ -1,0 +1,210 @@
+"""Lossless image decoders (PNG, BMP) in NumPy, used inside Arrow-batch tasks.
+
+The format is taken from the leading bytes, never from the file name. Each
+decoder returns an ``(height, width, 3)`` uint8 RGB array: grey is repeated
+into three channels and an alpha channel is dropped, not blended. Anything
+malformed raises ``ValueError``; callers report such files as undecodable.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+JPEG_SIGNATURE = b"\xff\xd8\xff"
+
+
+def sniff(data: bytes | None) -> str:
+    """``png``, ``bmp``, ``jpeg``, ``gif``, ``tiff``, ``empty`` or ``unknown``."""
+    if not data:
+        return "empty"
+    if data[:8] == PNG_SIGNATURE:
+        return "png"
+    if data[:2] == b"BM":
+        return "bmp"
+    if data[:3] == JPEG_SIGNATURE:
+        return "jpeg"
+    if data[:6] in (b"GIF87a", b"GIF89a"):
+        return "gif"
+    if data[:4] in (b"II*\x00", b"MM\x00*"):
+        return "tiff"
+    return "unknown"
+
+
+def to_rgb(pixels: np.ndarray) -> np.ndarray:
+    """Grey -> three equal channels; grey+alpha and RGBA lose the alpha channel."""
+    if pixels.ndim == 2:
+        pixels = pixels[:, :, None]
+    ch = pixels.shape[2]
+    if ch == 1:
+        return np.repeat(pixels, 3, axis=2)
+    if ch == 2:
+        return np.repeat(pixels[:, :, :1], 3, axis=2)
+    return np.ascontiguousarray(pixels[:, :, :3])
+
+
+def _paeth(a: int, b: int, c: int) -> int:
+    p = a + b - c
+    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+    if pa <= pb and pa <= pc:
+        return a
+    return b if pb <= pc else c
+
+
+def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    out = np.zeros((height, stride), dtype=np.uint8)
+    prev = np.zeros(stride, dtype=np.int32)
+    pos = 0
+    for y in range(height):
+        if pos + 1 + stride > raw.size:
+            raise ValueError("truncated PNG data")
+        ftype = int(raw[pos])
+        line = raw[pos + 1: pos + 1 + stride].astype(np.int32)
+        pos += 1 + stride
+        if ftype == 0:
+            cur = line
+        elif ftype == 1:
+            cur = line.copy()
+            for x in range(bpp, stride, bpp):
+                cur[x:x + bpp] = (cur[x:x + bpp] + cur[x - bpp:x]) & 0xFF
+        elif ftype == 2:
+            cur = (line + prev) & 0xFF
+        elif ftype == 3:
+            cur = line.copy()
+            for x in range(stride):
+                left = cur[x - bpp] if x >= bpp else 0
+                cur[x] = (cur[x] + ((left + prev[x]) >> 1)) & 0xFF
+        elif ftype == 4:
+            cur = line.copy()
+            for x in range(stride):
+                left = int(cur[x - bpp]) if x >= bpp else 0
+                upleft = int(prev[x - bpp]) if x >= bpp else 0
+                cur[x] = (int(cur[x]) + _paeth(left, int(prev[x]), upleft)) & 0xFF
+        else:
+            raise ValueError(f"bad PNG filter {ftype}")
+        out[y] = cur
+        prev = cur
+    return out
+
+
+_ADAM7 = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
+
+
+def decode_png(data: bytes) -> np.ndarray:
+    if data[:8] != PNG_SIGNATURE:
+        raise ValueError("not a PNG")
+    pos = 8
+    header = None
+    palette = None
+    idat = []
+    while pos + 8 <= len(data):
+        length, ctype = struct.unpack(">I4s", data[pos:pos + 8])
+        body = data[pos + 8: pos + 8 + length]
+        if len(body) < length:
+            raise ValueError("truncated PNG chunk")
+        if ctype == b"IHDR":
+            header = struct.unpack(">IIBBBBB", body[:13])
+        elif ctype == b"PLTE":
+            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
+        elif ctype == b"IDAT":
+            idat.append(body)
+        elif ctype == b"IEND":
+            break
+        pos += 12 + length
+    if header is None or not idat:
+        raise ValueError("PNG without header or data")
+    width, height, depth, color, _, _, interlace = header
+    channels = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}.get(color)
+    if channels is None or depth not in (1, 2, 4, 8, 16) or width == 0 or height == 0:
+        raise ValueError("unsupported PNG layout")
+    raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
+
+    def plane(w: int, h: int, buf: np.ndarray) -> np.ndarray:
+        bits = channels * depth
+        stride = (w * bits + 7) // 8
+        bpp = max(1, bits // 8)
+        rows = _unfilter(buf, h, stride, bpp)
+        if depth == 16:
+            return rows.reshape(h, w, channels * 2)[:, :, 0::2]
+        if depth < 8:
+            unpacked = np.unpackbits(rows, axis=1)
+            vals = unpacked.reshape(h, -1, depth)[:, :w, :]
+            weights = (1 << np.arange(depth - 1, -1, -1)).astype(np.uint16)
+            idx = (vals * weights).sum(axis=2).astype(np.uint8)
+            if color == 0:
+                idx = (idx.astype(np.uint16) * 255 // ((1 << depth) - 1)).astype(np.uint8)
+            return idx[:, :, None]
+        return rows.reshape(h, w, channels)
+
+    if interlace == 0:
+        pixels = plane(width, height, raw)
+    else:
+        pixels = np.zeros((height, width, channels), dtype=np.uint8)
+        pos = 0
+        for x0, y0, dx, dy in _ADAM7:
+            w = (width - x0 + dx - 1) // dx
+            h = (height - y0 + dy - 1) // dy
+            if w <= 0 or h <= 0:
+                continue
+            stride = (w * channels * depth + 7) // 8
+            size = h * (stride + 1)
+            pixels[y0::dy, x0::dx] = plane(w, h, raw[pos:pos + size])
+            pos += size
+    if color == 3:
+        if palette is None:
+            raise ValueError("palette PNG without palette")
+        return palette[np.minimum(pixels[:, :, 0], len(palette) - 1)]
+    return to_rgb(pixels)
+
+
+def decode_bmp(data: bytes) -> np.ndarray:
+    if data[:2] != b"BM" or len(data) < 30:
+        raise ValueError("not a BMP")
+    offset = struct.unpack("<I", data[10:14])[0]
+    dib = struct.unpack("<I", data[14:18])[0]
+    if dib == 12:
+        width, height, _, bpp = struct.unpack("<HHHH", data[18:26])
+        compression = 0
+    else:
+        width, height, _, bpp, compression = struct.unpack("<iiHHI", data[18:34])
+    top_down = height < 0
+    height = abs(height)
+    if width <= 0 or height == 0 or compression not in (0, 3):
+        raise ValueError("unsupported BMP layout")
+    stride = ((width * bpp + 31) // 32) * 4
+    body = np.frombuffer(data, dtype=np.uint8, count=stride * height, offset=offset) \
+        if offset + stride * height <= len(data) else None
+    if body is None:
+        raise ValueError("truncated BMP")
+    rows = body.reshape(height, stride)
+    if not top_down:
+        rows = rows[::-1]
+    if bpp == 24:
+        bgr = rows[:, : width * 3].reshape(height, width, 3)
+        return np.ascontiguousarray(bgr[:, :, ::-1])
+    if bpp == 32:
+        bgra = rows[:, : width * 4].reshape(height, width, 4)
+        return np.ascontiguousarray(bgra[:, :, 2::-1])
+    if bpp in (1, 4, 8):
+        entries = 1 << bpp
+        pal_start = 14 + dib
+        pal = np.frombuffer(data, dtype=np.uint8, count=entries * 4, offset=pal_start).reshape(entries, 4)
+        if bpp == 8:
+            idx = rows[:, :width]
+        else:
+            idx = np.unpackbits(rows, axis=1).reshape(height, -1, bpp)
+            idx = (idx * (1 << np.arange(bpp - 1, -1, -1))).sum(axis=2)[:, :width]
+        return np.ascontiguousarray(pal[idx][:, :, 2::-1])
+    raise ValueError(f"unsupported BMP depth {bpp}")
+
+
+def decode_lossless(data: bytes) -> np.ndarray:
+    kind = sniff(data)
+    if kind == "png":
+        return decode_png(data)
+    if kind == "bmp":
+        return decode_bmp(data)
+    raise ValueError(f"no lossless decoder for {kind}")
