@@ -147,3 +147,93 @@ def reembed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_image(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """One stored row picked uniformly for a seed; fails on an empty store."""
     return emb.random_row(store(spark, data_dir), seed).select("id", "image_path", "embedding", "created_at")
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the catalogue tables (registered as views under
+# their names) that state what the jobs above return; the tests compare them.
+
+VALID_VECTOR_SQL = (
+    "embedding IS NOT NULL AND len(embedding) = 768 "
+    "AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))"
+)
+
+SAMPLES_SQL = f"""
+SELECT image_path, split_part(image_path, '/', 1) AS category_name
+FROM image_embeddings WHERE {VALID_VECTOR_SQL} GROUP BY image_path
+"""
+
+CLASS_COUNTS_SQL = f"""
+WITH s AS ({SAMPLES_SQL}),
+c AS (SELECT category_name, count(*) AS n FROM s GROUP BY category_name)
+SELECT CAST(row_number() OVER (ORDER BY category_name) - 1 AS INTEGER) AS label, category_name, n FROM c
+"""
+
+CLASS_INDEX_SQL = """
+WITH c AS (SELECT split_part(image_path, '/', 1) AS category_name, count(*) AS n FROM image_embeddings GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY category_name) - 1 AS INTEGER) AS label, category_name, n FROM c
+"""
+
+
+def _weights_sql(raw: str) -> str:
+    return f"""
+WITH c AS ({CLASS_COUNTS_SQL}), r AS (SELECT *, {raw} AS r FROM c)
+SELECT label, category_name, n, r / sum(r) OVER () * count(*) OVER () AS weight FROM r
+"""
+
+
+CLASS_WEIGHTS_INVERSE_SQL = _weights_sql("1.0 / CAST(n AS DOUBLE)")
+CLASS_WEIGHTS_INVERSE_SQRT_SQL = _weights_sql("1.0 / sqrt(CAST(n AS DOUBLE))")
+CLASS_WEIGHTS_EFFECTIVE_SQL = _weights_sql("(1.0 - 0.9999) / (1.0 - pow(0.9999, CAST(n AS DOUBLE)))")
+
+CLASS_WEIGHT_SUMMARY_SQL = f"""
+WITH w AS ({CLASS_WEIGHTS_INVERSE_SQRT_SQL})
+SELECT 'inverse_sqrt' AS method, count(*) AS k, min(weight) AS min_weight, max(weight) AS max_weight,
+       avg(weight) AS mean_weight, stddev_samp(weight) AS std_weight FROM w
+"""
+
+CLASS_WEIGHT_PREVIEW_SQL = f"""
+SELECT * FROM ({CLASS_WEIGHTS_INVERSE_SQRT_SQL}) WHERE label < 5
+"""
+
+IMBALANCE_PROFILE_SQL = f"""
+WITH c AS ({CLASS_COUNTS_SQL}),
+t AS (SELECT *, CASE WHEN n >= 500 THEN 'head' WHEN n <= 50 THEN 'tail' ELSE 'middle' END AS tier,
+             CAST(max(n) OVER () AS DOUBLE) / CAST(min(n) OVER () AS DOUBLE) AS ratio FROM c)
+SELECT tier, count(*) AS n_classes, sum(n) AS n_samples, min(n) AS min_n, max(n) AS max_n,
+       any_value(ratio) AS imbalance_ratio FROM t GROUP BY tier
+"""
+
+EMBEDDING_LATEST_SQL = f"""
+SELECT id, image_path, embedding, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY image_path ORDER BY created_at DESC, id DESC) AS rn
+  FROM image_embeddings WHERE {VALID_VECTOR_SQL}) WHERE rn = 1
+"""
+
+EMBEDDING_VALIDATION_SQL = """
+WITH v AS (
+  SELECT id, image_path, embedding,
+         list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x))) AS finite,
+         sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS norm
+  FROM image_embeddings)
+SELECT * FROM (
+  SELECT id, image_path,
+         CASE WHEN embedding IS NULL THEN 'null_vector'
+              WHEN len(embedding) <> 768 THEN 'wrong_length'
+              WHEN NOT finite THEN 'not_finite'
+              WHEN list_bool_and(list_transform(embedding, lambda x: x = 0)) THEN 'zero_vector'
+              WHEN abs(norm - 1.0) > 1e-3 THEN 'not_unit' END AS reason,
+         CAST(len(embedding) AS INTEGER) AS n_values,
+         CASE WHEN embedding IS NOT NULL AND finite THEN norm END AS norm
+  FROM v) WHERE reason IS NOT NULL
+"""
+
+REEMBED_DRIFT_SQL = f"""
+WITH v AS (SELECT * FROM image_embeddings WHERE {VALID_VECTOR_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY image_path ORDER BY created_at, id) AS a,
+               row_number() OVER (PARTITION BY image_path ORDER BY created_at DESC, id DESC) AS b,
+               count(*) OVER (PARTITION BY image_path) AS n_rows FROM v)
+SELECT f.image_path, f.id AS first_id, l.id AS last_id, f.n_rows,
+       list_distance(CAST(f.embedding AS DOUBLE[]), CAST(l.embedding AS DOUBLE[])) AS distance
+FROM r f JOIN r l ON f.image_path = l.image_path AND f.a = 1 AND l.b = 1 WHERE f.n_rows >= 2
+"""

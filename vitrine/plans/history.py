@@ -18,3 +18,17 @@ def best_checkpoints(spark: SparkSession, data_dir: str, k: int = hist.TOP_K) ->
     """Per run: the three epochs with the best validation accuracy."""
     out = hist.best_checkpoints(read_table(spark, data_dir, "train_history"), k)
     return out.select("run_id", "rank", "epoch", "val_accuracy", "val_loss")
+
+
+# ------------------------------------------------------------- reference SQL
+
+_LATEST_EPOCHS_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) AS rn
+               FROM train_history) WHERE rn = 1
+"""
+
+BEST_CHECKPOINTS_SQL = f"""
+SELECT run_id, CAST(rank AS INTEGER) AS rank, epoch, val_accuracy, val_loss FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY val_accuracy DESC, epoch) AS rank
+  FROM ({_LATEST_EPOCHS_SQL}) WHERE val_accuracy IS NOT NULL) WHERE rank <= 3
+"""

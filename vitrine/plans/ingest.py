@@ -38,7 +38,8 @@ def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
 def export_category_csv(spark: SparkSession, stats: DataFrame, root: str, name: str = CSV_NAME) -> str:
     """Write ``stats`` as exactly one CSV file ``<root>/<name>`` with a header, replacing any earlier one."""
     staging = f"{root.rstrip('/')}/_{name}.staging"
-    stats.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(staging)
+    (stats.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(staging))
     parts = [p for p in files.list_files(spark, staging) if p.rsplit("/", 1)[-1].startswith("part-")]
     target = f"{root.rstrip('/')}/{name}"
     if parts:
@@ -50,8 +51,8 @@ def export_category_csv(spark: SparkSession, stats: DataFrame, root: str, name:
 
 
 def read_category_csv(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.option("header", True).option("escape", '"').schema("category_name string, count long").csv(path)
-    return df
+    return (spark.read.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).schema("category_name string, count long").csv(path))
 
 
 def run_ingest(spark: SparkSession, manifest: DataFrame, answers: DataFrame, image_root: str,
@@ -168,3 +169,54 @@ def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
 def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled corpus from the catalogue's image-folder listing."""
     return scan_image_folder(read_table(spark, data_dir, "image_files"), CATALOG_IMAGE_ROOT)
+
+
+# ------------------------------------------------------------- reference SQL
+
+_UNSAFE_SQL = ("(category_name IS NULL OR category_name = '' OR category_name = '..' OR contains(category_name, '/') "
+               "OR image_id IS NULL OR image_id = '' OR image_id = '..' OR contains(image_id, '/'))")
+
+DATASET_ETL_SQL = f"""
+WITH a AS (SELECT image_url, any_value(http_code) AS http_code, any_value(error) AS error
+           FROM url_responses WHERE attempt = 1 GROUP BY image_url),
+m AS (SELECT CAST(category_name AS VARCHAR) AS category_name, CAST(image_id AS VARCHAR) AS image_id,
+             CAST(image_url AS VARCHAR) AS image_url FROM image_manifest),
+o AS (SELECT m.*, CASE WHEN {_UNSAFE_SQL} THEN 'failed_invalid_path'
+                       WHEN m.image_url IS NULL OR a.image_url IS NULL THEN 'failed_no_response'
+                       WHEN a.http_code = 200 THEN 'success'
+                       WHEN a.http_code IS NOT NULL THEN 'error_' || CAST(a.http_code AS VARCHAR)
+                       ELSE 'failed_' || coalesce(a.error, '') END AS own
+      FROM m LEFT JOIN a ON m.image_url = a.image_url),
+w AS (SELECT DISTINCT category_name, image_id FROM o WHERE own = 'success')
+SELECT o.category_name, o.image_id, o.image_url,
+       CASE WHEN own = 'failed_invalid_path' THEN own WHEN w.image_id IS NOT NULL THEN 'success' ELSE own END AS status
+FROM o LEFT JOIN w ON o.category_name = w.category_name AND o.image_id = w.image_id
+"""
+
+DOWNLOAD_STATS_SQL = f"SELECT status, count(image_id) AS count FROM ({DATASET_ETL_SQL}) GROUP BY status"
+
+CATEGORY_STATS_SQL = (f"SELECT category_name, count(image_id) AS count FROM ({DATASET_ETL_SQL}) "
+                      "WHERE status = 'success' GROUP BY category_name")
+
+MANIFEST_VALIDATION_SQL = """
+WITH m AS (SELECT CAST(category_name AS VARCHAR) AS category_name, CAST(image_id AS VARCHAR) AS image_id,
+                  CAST(image_url AS VARCHAR) AS image_url FROM image_manifest),
+u AS (SELECT category_name, image_id, count(DISTINCT image_url) AS urls FROM m
+      WHERE image_url IS NOT NULL GROUP BY ALL)
+SELECT * FROM (
+  SELECT m.category_name, m.image_id, m.image_url,
+    CASE WHEN m.category_name IS NULL OR m.category_name = '' THEN 'null_category'
+         WHEN m.category_name = '..' OR contains(m.category_name, '/') THEN 'unsafe_category'
+         WHEN m.image_id IS NULL OR m.image_id = '' THEN 'null_id'
+         WHEN m.image_id = '..' OR contains(m.image_id, '/') THEN 'unsafe_id'
+         WHEN m.image_url IS NULL OR m.image_url = '' THEN 'null_url'
+         WHEN coalesce(u.urls, 0) > 1 THEN 'duplicate_target' END AS reason
+  FROM m LEFT JOIN u ON m.category_name IS NOT DISTINCT FROM u.category_name
+                    AND m.image_id IS NOT DISTINCT FROM u.image_id) WHERE reason IS NOT NULL
+"""
+
+RELATIVE_PATH_SQL = """
+SELECT path, CASE WHEN starts_with(path, 'file:/mnt/catalog/images/')
+                  THEN substr(path, length('file:/mnt/catalog/images/') + 1) END AS image_path
+FROM image_files
+"""

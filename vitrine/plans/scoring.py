@@ -116,3 +116,72 @@ def tail_accuracy(spark: SparkSession, data_dir: str, head_min: int = smp.HEAD_M
     pred = sc.predictions(_logits(spark, data_dir))
     return sc.tier_accuracy(pred, _classes(spark, data_dir), counts, head_min, tail_max).select(
         "run_id", "tier", "rows", "correct", "accuracy", "low")
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the catalogue tables stating what the jobs return.
+
+ARGMAX_CONFIDENCE_SQL = """
+SELECT run_id, image_path, label,
+       CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) AS predicted_label,
+       1.0 / list_sum(list_transform(logits, lambda x: exp(x - list_max(logits)))) AS confidence,
+       list_position(logits, list_max(logits)) - 1 = label AS correct
+FROM model_logits WHERE logits IS NOT NULL
+"""
+
+ACCURACY_SQL = f"""
+SELECT run_id, count(*) FILTER (WHERE correct) AS correct, count(*) AS total,
+       CAST(count(*) FILTER (WHERE correct) AS DOUBLE) / count(*) AS accuracy
+FROM ({ARGMAX_CONFIDENCE_SQL}) GROUP BY run_id
+"""
+
+CLASS_NAME_LOOKUP_SQL = """
+SELECT m.run_id, m.image_path, m.label, d.category_name AS class_name
+FROM model_logits m LEFT JOIN class_dictionary d ON m.label = d.label
+"""
+
+PREDICT_CATEGORIES_SQL = f"""
+SELECT p.run_id, p.image_path, p.label AS true_label, t.category_name AS true_class,
+       p.predicted_label AS predicted_class_idx, q.category_name AS predicted_class, p.confidence, p.correct
+FROM ({ARGMAX_CONFIDENCE_SQL}) p
+LEFT JOIN class_dictionary t ON p.label = t.label
+LEFT JOIN class_dictionary q ON p.predicted_label = q.label
+"""
+
+_ROW_TERMS_SQL = """
+SELECT run_id, label, logits, list_max(logits) AS m,
+       ln(list_sum(list_transform(logits, lambda x: exp(x - list_max(logits))))) AS lse, len(logits) AS k
+FROM model_logits WHERE logits IS NOT NULL
+"""
+
+_ROW_LOSSES_SQL = f"""
+SELECT run_id, label,
+       -list_sum(list_transform(range(k), lambda i:
+            (0.1 / k + CASE WHEN i = label THEN 0.9 ELSE 0 END)
+          * CASE WHEN i = label THEN 1.0 ELSE pow(exp(logits[i + 1] - m - lse), 2) END
+          * (logits[i + 1] - m - lse))) AS asl,
+       lse + m - logits[label + 1] AS nll
+FROM ({_ROW_TERMS_SQL})
+"""
+
+_PER_LABEL_SQL = f"""
+SELECT run_id, label, count(*) AS n, sum(asl) AS asl_sum, sum(nll) AS nll_sum,
+       1.0 / sqrt(CAST(count(*) AS DOUBLE)) AS r
+FROM ({_ROW_LOSSES_SQL}) GROUP BY run_id, label
+"""
+
+_WEIGHTED_SQL = f"""
+SELECT *, r / sum(r) OVER (PARTITION BY run_id) * count(*) OVER (PARTITION BY run_id) AS w FROM ({_PER_LABEL_SQL})
+"""
+
+ASYMMETRIC_LOSS_SQL = f"""
+SELECT run_id, sum(n) AS n_rows, sum(asl_sum) / sum(n) AS loss FROM ({_PER_LABEL_SQL}) GROUP BY run_id
+"""
+
+WEIGHTED_ASYMMETRIC_LOSS_SQL = f"""
+SELECT run_id, sum(n) AS n_rows, sum(w * asl_sum) / sum(n) AS loss FROM ({_WEIGHTED_SQL}) GROUP BY run_id
+"""
+
+WEIGHTED_CROSS_ENTROPY_SQL = f"""
+SELECT run_id, sum(n) AS n_rows, sum(w * nll_sum) / sum(w * n) AS loss FROM ({_WEIGHTED_SQL}) GROUP BY run_id
+"""
