@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def _fs(spark: SparkSession, path: str, raw: bool = False):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return hpath.getFileSystem(conf), hpath
+    fs = hpath.getFileSystem(conf)
+    if raw and fs.getClass().getName().endswith("LocalFileSystem") and hasattr(fs, "getRawFileSystem"):
+        # the local file system keeps a hidden checksum file beside each file;
+        # the raw one moves and writes exactly the named file
+        fs = fs.getRawFileSystem()
+    return fs, hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,19 +30,35 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str, replace: bool = True) -> None:
-    """Move ``src`` to ``dst``; an existing ``dst`` is replaced when ``replace``."""
-    fs, s = _fs(spark, src)
+    """Move ``src`` to ``dst`` in one step; an existing file ``dst`` is overwritten when ``replace``."""
+    fs, s = _fs(spark, src, raw=True)
     _, d = _fs(spark, dst)
-    if fs.exists(d):
-        if not replace:
-            raise FileExistsError(dst)
-        fs.delete(d, False)
+    if fs.exists(d) and not replace:
+        raise FileExistsError(dst)
+    if replace and fs.getClass().getName().endswith("RawLocalFileSystem"):
+        # a local rename replaces an existing file in one step
+        if not fs.rename(s, d):
+            raise OSError(f"could not move {src} to {dst}")
+        return
+    if replace:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(s.toUri(), conf)
+        overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        ctx.rename(s, d, _rename_options(jvm, overwrite))
+        return
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 
 
+def _rename_options(jvm, option):
+    arr = jvm.java.lang.reflect.Array.newInstance(option.getClass(), 1)
+    arr[0] = option
+    return arr
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = _fs(spark, path, raw=True)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))

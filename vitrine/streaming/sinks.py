@@ -1,13 +1,15 @@
 """Exactly-once micro-batch sinks for ``foreachBatch``.
 
 Each micro-batch is written to a hidden staging folder and renamed to
-``<root>/batch=<id>``; a batch that Spark replays after a restart replaces
-its own folder, so no row is lost or written twice. Readers see only
-committed batches.
+``<root>/batch=<id>`` in one step. Spark replays the last batch after a
+restart with the same rows; a batch already committed is then skipped, so no
+row is lost or written twice. Readers see only committed batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,13 @@ class BatchLog:
         self.schema = schema
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
-        staging = f"{self.root}/_staging-{batch_id}"
+        target = f"{self.root}/batch={batch_id}"
+        if files.exists(self.spark, target):
+            # a replay after a restart: this batch was committed before, with the same rows
+            return
+        staging = f"{self.root}/_staging-{batch_id}-{uuid.uuid4().hex[:8]}"
         rows.write.mode("overwrite").parquet(staging)
-        files.rename(self.spark, staging, f"{self.root}/batch={batch_id}", replace=True)
+        files.rename(self.spark, staging, target, replace=False)
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.root) or not self._has_batches():
