@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions import codecs, imaging
 from vitrine.functions.rand import uniform, uniform_between
+from vitrine.operators.knn import spread
 from vitrine.session import fresh_folder, ship_package
 
 DECODED_SCHEMA = T.StructType([
@@ -143,22 +144,41 @@ def _decode_with_jvm(scan: DataFrame, folder: str) -> DataFrame:
                          F.coalesce(F.col("ok"), F.lit(False)).alias("ok"))
 
 
+def format_of(content) -> F.Column:
+    """Image format from the leading bytes, as a SQL expression (no Python)."""
+    head = F.hex(F.substring(content, 1, 8))
+    return (
+        F.when(content.isNull() | (F.length(content) == 0), "empty")
+        .when(head.startswith("89504E470D0A1A0A"), "png")
+        .when(head.startswith("424D"), "bmp")
+        .when(head.startswith("FFD8FF"), "jpeg")
+        .when(head.startswith("474946383761") | head.startswith("474946383961"), "gif")
+        .when(head.startswith("49492A00") | head.startswith("4D4D002A"), "tiff")
+        .otherwise("unknown")
+    )
+
+
+def _split_by_decoder(scan: DataFrame):
+    typed = scan.select("image_path", "category_name", "content", format_of(F.col("content")).alias("_fmt"))
+    jvm = typed.where(F.col("_fmt").isin(*_JVM_FORMATS)).drop("_fmt")
+    local = typed.where(~F.col("_fmt").isin(*_JVM_FORMATS)).drop("_fmt")
+    return local, jvm
+
+
 def decode_images(scan: DataFrame, staging: str | None = None) -> DataFrame:
     """Decode every scanned file (``image_path, category_name, content``) to RGB bytes.
 
     One row per input: ``width, height, data`` (height*width*3 bytes, row-major,
     R,G,B per pixel) and ``ok``; undecodable files keep ``ok`` false with null
-    pixels, so they can be reported.
+    pixels, so they can be reported. The format comes from the leading bytes.
     """
     spark = scan.sparkSession
     ship_package(spark)
-    first = scan.select("image_path", "category_name", "content").mapInArrow(
+    local, jvm = _split_by_decoder(spread(scan))
+    decoded = local.mapInArrow(
         _decode_kernel, T.StructType(list(DECODED_SCHEMA.fields) + [T.StructField("_jvm", T.BooleanType())]))
-    local = first.where(~F.col("_jvm")).drop("_jvm")
-    jvm_paths = first.where(F.col("_jvm")).select("image_path")
-    jvm_rows = scan.join(jvm_paths, "image_path", "left_semi")
     folder = staging or fresh_folder(spark, "decode-staging")
-    return local.unionByName(_decode_with_jvm(jvm_rows, folder))
+    return decoded.drop("_jvm").unionByName(_decode_with_jvm(jvm, folder))
 
 
 def undecodable(decoded: DataFrame) -> DataFrame:
@@ -171,19 +191,42 @@ def _pixels(row_data: bytes, w: int, h: int) -> np.ndarray:
     return np.frombuffer(row_data, dtype=np.uint8).reshape(h, w, 3)
 
 
+def float_lists(values: list) -> pa.Array:
+    """An Arrow ``list<float>`` column straight from NumPy arrays (``None`` for a null row)."""
+    lengths = np.array([0 if v is None else np.asarray(v).size for v in values], dtype=np.int64)
+    offsets = np.zeros(len(values) + 1, dtype=np.int32)
+    np.cumsum(lengths, out=offsets[1:])
+    parts = [np.asarray(v, dtype=np.float32).ravel() for v in values if v is not None]
+    flat = np.concatenate(parts) if parts else np.zeros(0, dtype=np.float32)
+    mask = pa.array([v is None for v in values], pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.float32()), mask=mask)
+
+
+def _column(values: list, typ: pa.DataType) -> pa.Array:
+    if typ == pa.list_(pa.float32()):
+        return float_lists(values)
+    return pa.array(values, typ)
+
+
 def _map_kernel(step, out_fields: list[tuple[str, pa.DataType]], param_cols: list[str]):
     """Apply ``step(pixels, params) -> dict`` to every decoded row of each batch."""
     def run(batches):
         for batch in batches:
-            cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
+            cols = {name: batch.column(name).to_pylist() for name in batch.schema.names if name != "data"}
+            datas = batch.column("data").to_pylist()
             outs = {name: [] for name, _ in out_fields}
             for i in range(batch.num_rows):
-                px = _pixels(cols["data"][i], cols["width"][i], cols["height"][i])
+                px = _pixels(datas[i], cols["width"][i], cols["height"][i])
                 params = {p: cols[p][i] for p in param_cols}
                 res = step(px, params)
                 for name, _ in out_fields:
-                    outs[name].append(res.get(name, cols.get(name, [None] * batch.num_rows)[i]))
-            yield pa.RecordBatch.from_arrays([pa.array(outs[n], t) for n, t in out_fields],
+                    if name in res:
+                        outs[name].append(res[name])
+                    elif name == "data":
+                        outs[name].append(datas[i])
+                    else:
+                        outs[name].append(cols[name][i])
+            yield pa.RecordBatch.from_arrays([_column(outs[n], t) for n, t in out_fields],
                                              names=[n for n, _ in out_fields])
     return run
 
@@ -212,7 +255,7 @@ def resize_images(decoded: DataFrame, size: int = imaging.IMAGE_SIZE) -> DataFra
 def normalize_images(decoded: DataFrame) -> DataFrame:
     """Channel-first normalised float tensors at each image's own size."""
     def step(px, _):
-        return {"tensor": imaging.normalize(px).ravel().tolist()}
+        return {"tensor": imaging.normalize(px)}
     return _apply(decoded, step, [("image_path", pa.string()), ("width", pa.int32()), ("height", pa.int32()),
                                   ("tensor", pa.list_(pa.float32()))])
 
@@ -224,14 +267,15 @@ def denormalize_tensors(tensors: DataFrame) -> DataFrame:
             paths = batch.column("image_path").to_pylist()
             ws = batch.column("width").to_pylist()
             hs = batch.column("height").to_pylist()
-            tens = batch.column("tensor").to_pylist()
+            tens = [None if v is None else v.values.to_numpy(zero_copy_only=False)
+                    for v in batch.column("tensor")]
             pixels = []
             for w, h, t in zip(ws, hs, tens):
                 arr = np.asarray(t, dtype=np.float32).reshape(3, h, w)
-                pixels.append(imaging.denormalize(arr).astype(np.float32).ravel().tolist())
+                pixels.append(imaging.denormalize(arr).astype(np.float32))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(paths, pa.string()), pa.array(ws, pa.int32()), pa.array(hs, pa.int32()),
-                 pa.array(pixels, pa.list_(pa.float32()))], names=["image_path", "width", "height", "pixels"])
+                 float_lists(pixels)], names=["image_path", "width", "height", "pixels"])
     ship_package(tensors.sparkSession)
     schema = T.StructType([T.StructField("image_path", T.StringType()), T.StructField("width", T.IntegerType()),
                            T.StructField("height", T.IntegerType()),
@@ -242,7 +286,7 @@ def denormalize_tensors(tensors: DataFrame) -> DataFrame:
 def eval_preprocess(decoded: DataFrame, size: int = imaging.IMAGE_SIZE) -> DataFrame:
     """Resize then normalise, fused in one task: ``image_path, category_name, tensor``."""
     def step(px, _):
-        return {"tensor": imaging.normalize(imaging.resize(px, size, size)).ravel().tolist()}
+        return {"tensor": imaging.normalize(imaging.resize(px, size, size))}
     return _apply(decoded, step, [("image_path", pa.string()), ("category_name", pa.string()),
                                   ("tensor", pa.list_(pa.float32()))])
 
@@ -290,7 +334,7 @@ def augment_rotate(decoded: DataFrame, seed: int, epoch: int) -> DataFrame:
 def augment_color(decoded: DataFrame, seed: int, epoch: int) -> DataFrame:
     def step(px, p):
         out = imaging.adjust_color(px.astype(np.float64) / 255.0, p["brightness"], p["contrast"], p["brightness_first"])
-        return {"pixels": out.astype(np.float32).ravel().tolist()}
+        return {"pixels": out.astype(np.float32)}
     return _apply(with_augment_params(decoded, seed, epoch), step,
                   [("image_path", pa.string()), ("brightness", pa.float64()), ("contrast", pa.float64()),
                    ("brightness_first", pa.bool_()), ("pixels", pa.list_(pa.float32()))],
@@ -317,7 +361,7 @@ def train_preprocess(decoded: DataFrame, seed: int, epoch: int, size: int = imag
         f = imaging.adjust_color(x.astype(np.float64) / 255.0, p["brightness"], p["contrast"], p["brightness_first"])
         x = np.clip(np.floor(f * 255.0 + 0.5), 0, 255).astype(np.uint8)
         x = imaging.affine(x, _shift(p["shift_u"], size), _shift(p["shift_v"], size), p["scale"])
-        return {"tensor": imaging.normalize(x).ravel().tolist()}
+        return {"tensor": imaging.normalize(x)}
     return _apply(with_augment_params(decoded, seed, epoch), step,
                   [("image_path", pa.string()), ("category_name", pa.string()), ("tensor", pa.list_(pa.float32()))],
                   ["flipped", "angle", "brightness", "contrast", "brightness_first", "shift_u", "shift_v", "scale"])
@@ -339,14 +383,14 @@ def _encode_kernel(make_encoder, size: int, batch_size: int, preprocess: bool):
                 tensors = [imaging.normalize(imaging.resize(_pixels(d, w, h), size, size))
                            for d, w, h in zip(datas, ws, hs)]
             else:
-                tensors = [np.asarray(t, dtype=np.float32).reshape(3, size, size)
-                           for t in batch.column("tensor").to_pylist()]
+                tensors = [v.values.to_numpy(zero_copy_only=False).reshape(3, size, size)
+                           for v in batch.column("tensor")]
             for start in range(0, len(tensors), batch_size):
                 chunk = np.stack(tensors[start:start + batch_size]) if tensors[start:start + batch_size] else None
                 if chunk is not None:
-                    feats.extend(np.asarray(encode(chunk), dtype=np.float32).tolist())
+                    feats.extend(np.asarray(encode(chunk), dtype=np.float32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(paths, pa.string()), pa.array(cats, pa.string()), pa.array(feats, pa.list_(pa.float32()))],
+                [pa.array(paths, pa.string()), pa.array(cats, pa.string()), float_lists(feats)],
                 names=["image_path", "category_name", "features"])
     return run
 
