@@ -53,6 +53,17 @@ def test_ingest_with_stub_transport(spark):
     assert sorted(map(tuple, back)) == sorted(map(tuple, ing.category_stats(log).collect()))
 
 
+def test_live_fetch_files_bodies_in_the_fetching_task(spark):
+    work = tempfile.mkdtemp(prefix="live-")
+    manifest = _manifest(spark)
+    log = run_ingest(spark, manifest, None, f"{work}/images", TableStore(spark, root=f"{work}/tables"),
+                     make_transport=stub_transport())
+    stats = {r.status: r["count"] for r in ing.download_stats(log).collect()}
+    assert stats["success"] == 86 and stats["failed_timeout"] == 5
+    assert open(f"{work}/images/type 0/000007.jpg", "rb").read() == b"img7"
+    assert open(f"{work}/images/type 1/000007.jpg", "rb").read() == b"img7"
+
+
 def test_csv_export_keeps_awkward_names(spark):
     work = tempfile.mkdtemp(prefix="csv-")
     names = ["Cups, Glass", 'Say "hi"', " padded ", "_under", "Crème/x"]

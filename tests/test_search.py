@@ -87,3 +87,17 @@ def test_radius_search(spark):
     want = {(rows[i][0], rows[j][0]) for i in range(len(rows)) for j in range(len(rows))
             if rows[i][1] != rows[j][1] and np.sqrt(((x[i] - x[j]) ** 2).sum()) < 0.9}
     assert got == want
+
+
+def test_incremental_similar_items_equal_full_rebuild(spark):
+    from pyspark.sql import functions as F
+
+    from vitrine.plans.refresh import update_similar_items
+
+    df, _ = _table(spark, n=60)
+    old = df.where(F.col("id") < 45)
+    new = df.where(F.col("id") >= 45)
+    before = update_similar_items(None, old, old, 5)
+    after = update_similar_items(before, df, new, 5)
+    full = update_similar_items(None, df, df, 5)
+    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, full.collect()))

@@ -37,7 +37,7 @@ def check_centroids(centroids: np.ndarray) -> None:
 
 
 def fit_centroids(vectors: DataFrame, vector_col: str = "embedding", n_cells: int | None = None,
-                  seed: int = 42, max_iter: int = 20) -> np.ndarray:
+                  seed: int = 42, max_iter: int = 10) -> np.ndarray:
     """Fit ``n_cells`` centroids (default: rounded sqrt of the row count) with MLlib k-means."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -104,7 +104,8 @@ def build_index(vectors: DataFrame, location: str, vector_col: str = "embedding"
     centroids = fit_centroids(vectors, vector_col, n_cells, seed)
     centroid_table(spark, centroids).write.mode("overwrite").parquet(f"{location}/centroids")
     assigned = assign_cells(vectors, centroids, vector_col)
-    assigned.repartition("cell").write.mode("overwrite").partitionBy("cell").parquet(f"{location}/cells")
+    # rebalance by cell: adaptive execution splits a hot cell over several writers
+    assigned.hint("rebalance", "cell").write.mode("overwrite").partitionBy("cell").parquet(f"{location}/cells")
     return centroids, spark.read.parquet(f"{location}/cells")
 
 
@@ -113,5 +114,5 @@ def append_to_index(vectors: DataFrame, location: str, vector_col: str = "embedd
     spark = vectors.sparkSession
     centroids = load_centroids(spark.read.parquet(f"{location}/centroids"))
     assigned = assign_cells(vectors, centroids, vector_col)
-    assigned.repartition("cell").write.mode("append").partitionBy("cell").parquet(f"{location}/cells")
+    assigned.hint("rebalance", "cell").write.mode("append").partitionBy("cell").parquet(f"{location}/cells")
     return assigned

@@ -55,16 +55,20 @@ def read_category_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("ignoreTrailingWhiteSpace", False).schema("category_name string, count long").csv(path))
 
 
-def run_ingest(spark: SparkSession, manifest: DataFrame, answers: DataFrame, image_root: str,
-               tables: TableStore) -> DataFrame:
+def run_ingest(spark: SparkSession, manifest: DataFrame, answers: DataFrame | None, image_root: str,
+               tables: TableStore, make_transport=None) -> DataFrame:
     """The whole ingest job; returns the saved download log.
 
-    ``answers`` is a response table: ``operators.ingest.fetch_urls`` for a
-    live run or ``recorded_responses`` for a replay.
+    With ``make_transport`` the job fetches live and files each body inside
+    the fetching task (``fetch_and_file``); otherwise ``answers`` is a
+    recorded response table (``recorded_responses``) whose bodies are filed.
     """
     src = tables.save(ing.project_manifest(manifest), "images_src")
-    answers = answers.select("image_url", "http_code", "error", "body")
-    ing.write_files(ing.files_to_write(src, answers, image_root))
+    if make_transport is not None:
+        answers = tables.save(ing.fetch_and_file(src, make_transport, image_root), "responses")
+    else:
+        answers = answers.select("image_url", "http_code", "error", "body")
+        ing.write_files(ing.files_to_write(src, answers, image_root))
     log = tables.save(ing.download_log(src, answers), "downloads")
     tables.save(ing.download_stats(log), "download_stats")
     stats = tables.save(ing.category_stats(log), "category_stats")
