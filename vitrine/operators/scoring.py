@@ -21,7 +21,7 @@ from vitrine.operators.samples import tier_of
 from vitrine.session import ship_package
 
 # Largest head, in bytes of float64 weights, shipped whole to every task.
-MAX_HEAD_BYTES = 1 << 30
+MAX_HEAD_BYTES = 512 << 20
 
 
 def scored_rows(logits_df: DataFrame, logits_col: str = "logits") -> DataFrame:
