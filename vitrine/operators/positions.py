@@ -10,12 +10,11 @@ whole group.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.session import ship_package
+from vitrine.session import checkpoint_root, ship_package
 
 _PID = "_pos_pid"
 _LOCAL = "_pos_local"
@@ -54,7 +53,11 @@ def dense_positions(df: DataFrame, order_cols: list, group_cols: list | None = N
         T.StructField(_PID, T.IntegerType(), False),
         T.StructField(_LOCAL, T.LongType(), False),
     ])
-    numbered = ranged.mapInArrow(_number_rows, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    # materialise once in the shared checkpoint folder: range bounds come from a
+    # sample, so a recomputation (say, after a lost executor) could number rows
+    # differently from the counts below
+    checkpoint_root(spark)
+    numbered = ranged.mapInArrow(_number_rows, schema).checkpoint(eager=True)
     keys = [_PID] + group_cols
     runs = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(_LOCAL).alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

@@ -47,6 +47,25 @@ def latest_per_path(store: DataFrame, vector_col: str = "embedding", dim: int =
     return picked.select("image_path", "_row.*").select(*cols)
 
 
+def sample_keys(store: DataFrame, vector_col: str = "embedding", dim: int = DEFAULT_DIM) -> DataFrame:
+    """Samples without their vectors: ``image_path, id, category_name``.
+
+    The latest valid id per path is chosen on keys alone, so no vector is
+    shuffled; jobs that need the vectors join them back by ``id``.
+    """
+    keys = (
+        valid_rows(store, vector_col, dim)
+        .groupBy("image_path")
+        .agg(F.max_by(F.col("id"), F.struct("created_at", "id")).alias("id"))
+    )
+    return with_category(keys)
+
+
+def with_vectors(keys: DataFrame, store: DataFrame, vector_col: str = "embedding") -> DataFrame:
+    """Attach each sample's vector from the store by ``id``."""
+    return keys.join(store.select("id", vector_col), "id", "inner")
+
+
 def with_category(df: DataFrame, path_col: str = "image_path", out: str = "category_name") -> DataFrame:
     return df.withColumn(out, first_folder(path_col))
 

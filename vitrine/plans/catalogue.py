@@ -20,8 +20,8 @@ def store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples (latest valid vector per path) with their class label."""
-    return smp.labelled_samples(smp.samples(store(spark, data_dir)))
+    """Sample keys (latest valid row per path) with their class label; no vectors."""
+    return smp.labelled_samples(smp.sample_keys(store(spark, data_dir)))
 
 
 def split_samples(spark: SparkSession, data_dir: str, seed: int = spl.DEFAULT_SEED) -> DataFrame:
@@ -35,7 +35,7 @@ def class_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples per class."""
-    return smp.class_counts(smp.samples(store(spark, data_dir)))
+    return smp.class_counts(smp.sample_keys(store(spark, data_dir)))
 
 
 def class_weights(spark: SparkSession, data_dir: str, method: str = "inverse_sqrt") -> DataFrame:
@@ -77,7 +77,7 @@ def imbalance_profile(spark: SparkSession, data_dir: str, head_min: int = smp.HE
 
 def tail_oversample(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
     """Tail-class samples repeated ``factor`` times."""
-    sample_df = smp.samples(store(spark, data_dir))
+    sample_df = smp.sample_keys(store(spark, data_dir))
     counts = smp.class_counts(sample_df)
     return smp.tail_oversample(smp.labelled_samples(sample_df, counts), counts, factor)
 
@@ -96,7 +96,8 @@ def split_select(spark: SparkSession, data_dir: str, view: str = "train") -> Dat
     """The samples of one split view, with their latest valid id and vector."""
     if view not in spl.VIEWS:
         raise ValueError(f"unknown split view {view!r}; expected one of {spl.VIEWS}")
-    return spl.split_select(split_samples(spark, data_dir), view).select("image_path", "id", "label", "embedding")
+    chosen = spl.split_select(split_samples(spark, data_dir), view)
+    return smp.with_vectors(chosen, store(spark, data_dir)).select("image_path", "id", "label", "embedding")
 
 
 def epoch_batches(spark: SparkSession, data_dir: str, batch_size: int = 32, epochs: int = 5,

@@ -90,7 +90,7 @@ def class_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_weight_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training weight (inverse_sqrt over stored samples) of every row's true class."""
     store = read_table(spark, data_dir, "image_embeddings")
-    weights = smp.class_weights(smp.class_counts(smp.samples(store)), "inverse_sqrt")
+    weights = smp.class_weights(smp.class_counts(smp.sample_keys(store)), "inverse_sqrt")
     rows = class_name_lookup(spark, data_dir)
     w = weights.select(F.col("category_name").alias("_name"), "weight")
     return rows.join(w, rows["class_name"] == w["_name"], "left").select(
@@ -112,7 +112,7 @@ def tail_accuracy(spark: SparkSession, data_dir: str, head_min: int = smp.HEAD_M
                   tail_max: int = smp.TAIL_MAX) -> DataFrame:
     """Accuracy per run and class tier, flagging weak tail classes."""
     store = read_table(spark, data_dir, "image_embeddings")
-    counts = smp.class_counts(smp.samples(store))
+    counts = smp.class_counts(smp.sample_keys(store))
     pred = sc.predictions(_logits(spark, data_dir))
     return sc.tier_accuracy(pred, _classes(spark, data_dir), counts, head_min, tail_max).select(
         "run_id", "tier", "rows", "correct", "accuracy", "low")
