@@ -238,3 +238,12 @@ SELECT f.image_path, f.id AS first_id, l.id AS last_id, f.n_rows,
        list_distance(CAST(f.embedding AS DOUBLE[]), CAST(l.embedding AS DOUBLE[])) AS distance
 FROM r f JOIN r l ON f.image_path = l.image_path AND f.a = 1 AND l.b = 1 WHERE f.n_rows >= 2
 """
+
+SAMPLE_INDEX_SQL = f"""
+WITH s AS (SELECT image_path, arg_max(id, (created_at, id)) AS id FROM image_embeddings
+           WHERE {VALID_VECTOR_SQL} GROUP BY image_path),
+c AS (SELECT DISTINCT split_part(image_path, '/', 1) AS category_name FROM s),
+l AS (SELECT category_name, CAST(row_number() OVER (ORDER BY category_name) - 1 AS INTEGER) AS label FROM c)
+SELECT row_number() OVER (ORDER BY s.image_path) - 1 AS position, s.id, s.image_path, l.label
+FROM s JOIN l ON split_part(s.image_path, '/', 1) = l.category_name
+"""

@@ -32,3 +32,18 @@ SELECT run_id, CAST(rank AS INTEGER) AS rank, epoch, val_accuracy, val_loss FROM
   SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY val_accuracy DESC, epoch) AS rank
   FROM ({_LATEST_EPOCHS_SQL}) WHERE val_accuracy IS NOT NULL) WHERE rank <= 3
 """
+
+EARLY_STOPPING_SQL = f"""
+WITH e AS ({_LATEST_EPOCHS_SQL}),
+f AS (SELECT *, max(val_accuracy) OVER (PARTITION BY run_id ORDER BY epoch
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before,
+             row_number() OVER (PARTITION BY run_id ORDER BY epoch) - 1 AS idx FROM e),
+g AS (SELECT *, val_accuracy IS NOT NULL AND (best_before IS NULL OR val_accuracy > best_before) AS improves FROM f),
+h AS (SELECT *, idx - coalesce(max(CASE WHEN improves THEN idx END) OVER (PARTITION BY run_id ORDER BY epoch
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), -1) AS streak FROM g)
+SELECT run_id, count(*) AS n_epochs,
+       CAST(arg_max(CASE WHEN val_accuracy IS NOT NULL THEN epoch END, (val_accuracy, -epoch)) AS INTEGER) AS best_epoch,
+       max(val_accuracy) AS best_val_accuracy,
+       CAST(min(CASE WHEN streak = 5 THEN epoch END) AS INTEGER) AS stop_epoch
+FROM h GROUP BY run_id
+"""

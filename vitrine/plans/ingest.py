@@ -224,3 +224,33 @@ SELECT path, CASE WHEN starts_with(path, 'file:/mnt/catalog/images/')
                   THEN substr(path, length('file:/mnt/catalog/images/') + 1) END AS image_path
 FROM image_files
 """
+
+DOWNLOAD_RESUME_SQL = f"""
+WITH a AS (SELECT image_url, http_code, error FROM (
+             SELECT *, row_number() OVER (PARTITION BY image_url ORDER BY attempt DESC, fetched_at DESC) AS rn
+             FROM url_responses) WHERE rn = 1),
+m AS (SELECT CAST(category_name AS VARCHAR) AS category_name, CAST(image_id AS VARCHAR) AS image_id,
+             CAST(image_url AS VARCHAR) AS image_url FROM image_manifest),
+o AS (SELECT m.*, CASE WHEN {_UNSAFE_SQL} THEN 'failed_invalid_path'
+                       WHEN f.path IS NOT NULL THEN 'success'
+                       WHEN m.image_url IS NULL OR a.image_url IS NULL THEN 'failed_no_response'
+                       WHEN a.http_code = 200 THEN 'success'
+                       WHEN a.http_code IS NOT NULL THEN 'error_' || CAST(a.http_code AS VARCHAR)
+                       ELSE 'failed_' || coalesce(a.error, '') END AS own
+      FROM m LEFT JOIN a ON m.image_url = a.image_url
+      LEFT JOIN (SELECT DISTINCT path FROM image_files) f
+        ON f.path = 'file:/mnt/catalog/images/' || m.category_name || '/' || m.image_id || '.jpg'),
+w AS (SELECT DISTINCT category_name, image_id FROM o WHERE own = 'success')
+SELECT o.category_name, o.image_id, o.image_url,
+       CASE WHEN own = 'failed_invalid_path' THEN own WHEN w.image_id IS NOT NULL THEN 'success' ELSE own END AS status
+FROM o LEFT JOIN w ON o.category_name = w.category_name AND o.image_id = w.image_id
+"""
+
+IMAGE_FOLDER_SCAN_SQL = """
+SELECT * FROM (
+  SELECT substr(path, length('file:/mnt/catalog/images/') + 1) AS image_path,
+         split_part(substr(path, length('file:/mnt/catalog/images/') + 1), '/', 1) AS category_name, length, content
+  FROM image_files WHERE starts_with(path, 'file:/mnt/catalog/images/'))
+WHERE contains(image_path, '/')
+  AND regexp_matches(lower(image_path), '\\.(jpg|jpeg|png|ppm|bmp|pgm|tif|tiff|webp)$')
+"""

@@ -185,3 +185,36 @@ SELECT run_id, sum(n) AS n_rows, sum(w * asl_sum) / sum(n) AS loss FROM ({_WEIGH
 WEIGHTED_CROSS_ENTROPY_SQL = f"""
 SELECT run_id, sum(n) AS n_rows, sum(w * nll_sum) / sum(w * n) AS loss FROM ({_WEIGHTED_SQL}) GROUP BY run_id
 """
+
+VALIDATION_METRICS_SQL = f"""
+SELECT p.run_id, p.n_rows, p.loss AS val_loss, a.accuracy AS val_accuracy
+FROM ({WEIGHTED_ASYMMETRIC_LOSS_SQL}) p JOIN ({ACCURACY_SQL}) a ON p.run_id = a.run_id
+"""
+
+_STORE_COUNTS_SQL = """
+SELECT split_part(image_path, '/', 1) AS category_name, count(DISTINCT image_path) AS n FROM image_embeddings
+WHERE embedding IS NOT NULL AND len(embedding) = 768
+  AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+GROUP BY 1
+"""
+
+TAIL_ACCURACY_SQL = f"""
+WITH p AS ({ARGMAX_CONFIDENCE_SQL}),
+t AS (SELECT p.run_id, p.correct,
+             CASE WHEN coalesce(c.n, 0) >= 500 THEN 'head' WHEN coalesce(c.n, 0) <= 50 THEN 'tail' ELSE 'middle' END AS tier
+      FROM p LEFT JOIN class_dictionary d ON p.label = d.label
+      LEFT JOIN ({_STORE_COUNTS_SQL}) c ON d.category_name = c.category_name)
+SELECT run_id, tier, count(*) AS rows, count(*) FILTER (WHERE correct) AS correct,
+       CAST(count(*) FILTER (WHERE correct) AS DOUBLE) / count(*) AS accuracy,
+       tier = 'tail' AND CAST(count(*) FILTER (WHERE correct) AS DOUBLE) / count(*) < 0.6 AS low
+FROM t GROUP BY run_id, tier
+"""
+
+SAMPLE_WEIGHT_LOOKUP_SQL = f"""
+WITH c AS ({_STORE_COUNTS_SQL}),
+w AS (SELECT category_name, (1.0 / sqrt(CAST(n AS DOUBLE))) / sum(1.0 / sqrt(CAST(n AS DOUBLE))) OVER ()
+             * count(*) OVER () AS weight FROM c)
+SELECT m.run_id, m.image_path, m.label, d.category_name AS class_name, w.weight
+FROM model_logits m LEFT JOIN class_dictionary d ON m.label = d.label
+LEFT JOIN w ON d.category_name = w.category_name
+"""
