@@ -44,6 +44,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 # Candidate rows per block and queries per chunk in the cell-indexed join.
 BLOCK_ROWS = 2048
 CHUNK_QUERIES = 512
+# Candidates an approximate search reads per query, per neighbour asked for.
+APPROX_BUDGET_PER_K = 24
 # Squared-distance slack when shortlisting with matrix products.
 _SHORTLIST_SLACK = 1e-6
 
@@ -205,6 +207,10 @@ def _probe_kernel(bc_centroids, bc_stats, mode: str, k: int, nprobe: int, radius
         for row in dqc:
             if mode == "nprobe":
                 cells = np.argsort(row, kind="stable")[:nprobe]
+            elif mode == "budget":
+                order = np.argsort(row, kind="stable")
+                reach = np.cumsum(counts[order])
+                cells = order[: int(np.searchsorted(reach, nprobe)) + 1]
             elif mode == "radius":
                 cells = np.nonzero(row - radii <= radius + 1e-6)[0]
             else:
@@ -300,15 +306,18 @@ def top_k(raw: DataFrame, k: int) -> DataFrame:
 
 
 def nearest(queries: DataFrame, q: Side, candidates: DataFrame, c: Side, k: int = 19, exclude_same_path: bool = False,
-            centroids: np.ndarray | None = None, mode: str = "exact", nprobe: int = 8,
+            centroids: np.ndarray | None = None, mode: str = "exact", nprobe: int | None = None,
+            candidate_budget: int | None = None,
             max_broadcast_bytes: int = MAX_BROADCAST_BYTES, block_rows: int = BLOCK_ROWS,
             chunk_queries: int = CHUNK_QUERIES) -> DataFrame:
     """The ``k`` candidates nearest each query, as ``query_key, rank, neighbor_key, neighbor_path, distance``.
 
     ``exclude_same_path`` drops every candidate whose path equals the
-    query's. ``mode='approximate'`` reads only the ``nprobe`` nearest cells of
-    ``centroids`` and always uses the cell-indexed join; ``'exact'`` picks
-    the broadcast scan when the query side fits, else the indexed join.
+    query's. ``mode='approximate'`` always uses the cell-indexed join and
+    reads, per query, the ``nprobe`` nearest cells of ``centroids`` or, by
+    default, the nearest cells until they hold ``candidate_budget`` rows
+    (``APPROX_BUDGET_PER_K * k``). ``'exact'`` picks the broadcast scan when
+    the query side fits, else the indexed join.
     """
     ship_package(candidates.sparkSession)
     if mode not in ("exact", "approximate"):
@@ -320,8 +329,14 @@ def nearest(queries: DataFrame, q: Side, candidates: DataFrame, c: Side, k: int
     if centroids is None:
         from vitrine.operators import ann
         centroids = ann.fit_centroids(candidates, c.vector)
-    raw = _indexed_join(queries, q, candidates, c, k, centroids, "exact" if mode == "exact" else "nprobe",
-                        nprobe, None, exclude_same_path, block_rows, chunk_queries)
+    if mode == "exact":
+        probe, limit = "exact", 0
+    elif nprobe is not None:
+        probe, limit = "nprobe", nprobe
+    else:
+        probe, limit = "budget", candidate_budget or APPROX_BUDGET_PER_K * k
+    raw = _indexed_join(queries, q, candidates, c, k, centroids, probe, limit, None, exclude_same_path,
+                        block_rows, chunk_queries)
     return top_k(raw, k)
 
 
