@@ -210,7 +210,8 @@ def _probe_kernel(bc_centroids, bc_stats, mode: str, k: int, nprobe: int, radius
             elif mode == "budget":
                 order = np.argsort(row, kind="stable")
                 reach = np.cumsum(counts[order])
-                cells = order[: int(np.searchsorted(reach, nprobe)) + 1]
+                floor = int(math.ceil(math.sqrt(len(order))))
+                cells = order[: max(int(np.searchsorted(reach, nprobe)) + 1, floor)]
             elif mode == "radius":
                 cells = np.nonzero(row - radii <= radius + 1e-6)[0]
             else:
@@ -226,23 +227,25 @@ def _probe_kernel(bc_centroids, bc_stats, mode: str, k: int, nprobe: int, radius
     return run
 
 
+_RESULT_ARROW = pa.schema([("query_key", pa.int64()), ("neighbor_key", pa.int64()),
+                           ("neighbor_path", pa.string()), ("distance", pa.float64())])
+
+
 def _cogroup_kernel(k: int, radius, exclude: bool, q: Side, c: Side):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_key": pd.Series([], dtype="int64"), "neighbor_key": pd.Series([], dtype="int64"),
-                              "neighbor_path": pd.Series([], dtype=object), "distance": pd.Series([], dtype="float64")})
-        if len(left) == 0 or len(right) == 0:
-            return empty
-        qm = _matrix(left["_qvec"].tolist())
-        cm = _matrix(right["_cvec"].tolist())
-        cpaths = right["_cpath"].tolist()
-        excl = _exclusion_mask(left["_qpath"].tolist(), cpaths) if exclude else None
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        if left.num_rows == 0 or right.num_rows == 0:
+            return _RESULT_ARROW.empty_table()
+        qm = arrow_matrix(left.column("_qvec"))
+        cm = arrow_matrix(right.column("_cvec"))
+        cpaths = right.column("_cpath").to_pylist()
+        excl = _exclusion_mask(left.column("_qpath").to_pylist(), cpaths) if exclude else None
         qi, ci, dist = _best_pairs(qm, cm, k, excl, radius)
-        return pd.DataFrame({
-            "query_key": left["_qkey"].to_numpy(dtype=np.int64)[qi],
-            "neighbor_key": right["_ckey"].to_numpy(dtype=np.int64)[ci],
-            "neighbor_path": [cpaths[j] for j in ci],
-            "distance": dist,
-        })
+        qkeys = left.column("_qkey").to_numpy().astype(np.int64)
+        ckeys = right.column("_ckey").to_numpy().astype(np.int64)
+        return pa.Table.from_arrays(
+            [pa.array(qkeys[qi], pa.int64()), pa.array(ckeys[ci], pa.int64()),
+             pa.array([cpaths[j] for j in ci], pa.string()), pa.array(dist, pa.float64())],
+            schema=_RESULT_ARROW)
     return run
 
 
@@ -293,7 +296,7 @@ def _indexed_join(queries: DataFrame, q: Side, candidates: DataFrame, c: Side, k
         .drop("nb", "nq")
     )
     keys = ["cell", "block", "qchunk"]
-    return qside.groupBy(*keys).cogroup(cand.groupBy(*keys)).applyInPandas(
+    return qside.groupBy(*keys).cogroup(cand.groupBy(*keys)).applyInArrow(
         _cogroup_kernel(k, radius, exclude, q, c), RESULT_SCHEMA)
 
 
@@ -316,7 +319,8 @@ def nearest(queries: DataFrame, q: Side, candidates: DataFrame, c: Side, k: int
     query's. ``mode='approximate'`` always uses the cell-indexed join and
     reads, per query, the ``nprobe`` nearest cells of ``centroids`` or, by
     default, the nearest cells until they hold ``candidate_budget`` rows
-    (``APPROX_BUDGET_PER_K * k``). ``'exact'`` picks the broadcast scan when
+    (``APPROX_BUDGET_PER_K * k``) and at least the square root of the cell
+    count, so a few large cells cannot exhaust the budget alone. ``'exact'`` picks the broadcast scan when
     the query side fits, else the indexed join.
     """
     ship_package(candidates.sparkSession)
