@@ -8,7 +8,6 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from vitrine.operators import ingest as ing
 from vitrine.plans.ingest import export_category_csv, read_category_csv, run_ingest

@@ -32,10 +32,6 @@ DECODED_SCHEMA = T.StructType([
 _JVM_FORMATS = ("jpeg", "gif", "tiff")
 
 
-def _schema_of(fields: list[tuple[str, pa.DataType]]) -> pa.Schema:
-    return pa.schema(fields)
-
-
 # ------------------------------------------------------------------ decode
 
 def _decode_kernel(batches):

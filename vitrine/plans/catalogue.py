@@ -150,7 +150,7 @@ def random_image(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
     return emb.random_row(store(spark, data_dir), seed).select("id", "image_path", "embedding", "created_at")
 
 
-# ------------------------------------------------------------- reference SQL
+# ----------------------------------------------------- results stated in SQL
 # DuckDB statements over the catalogue tables (registered as views under
 # their names) that state what the jobs above return; the tests compare them.
 

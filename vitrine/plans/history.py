@@ -20,7 +20,7 @@ def best_checkpoints(spark: SparkSession, data_dir: str, k: int = hist.TOP_K) ->
     return out.select("run_id", "rank", "epoch", "val_accuracy", "val_loss")
 
 
-# ------------------------------------------------------------- reference SQL
+# ----------------------------------------------------- results stated in SQL
 
 _LATEST_EPOCHS_SQL = """
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, epoch ORDER BY logged_at DESC) AS rn

@@ -175,7 +175,7 @@ def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_image_folder(read_table(spark, data_dir, "image_files"), CATALOG_IMAGE_ROOT)
 
 
-# ------------------------------------------------------------- reference SQL
+# ----------------------------------------------------- results stated in SQL
 
 _UNSAFE_SQL = ("(category_name IS NULL OR category_name = '' OR category_name = '..' OR contains(category_name, '/') "
                "OR image_id IS NULL OR image_id = '' OR image_id = '..' OR contains(image_id, '/'))")

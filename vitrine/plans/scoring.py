@@ -118,7 +118,7 @@ def tail_accuracy(spark: SparkSession, data_dir: str, head_min: int = smp.HEAD_M
         "run_id", "tier", "rows", "correct", "accuracy", "low")
 
 
-# ------------------------------------------------------------- reference SQL
+# ----------------------------------------------------- results stated in SQL
 # DuckDB statements over the catalogue tables stating what the jobs return.
 
 ARGMAX_CONFIDENCE_SQL = """
