@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from vitrine.operators import embeddings as emb
 from vitrine.operators import samples as smp
 from vitrine.operators import split as spl
-from vitrine.sources.tables import read_table
+from vitrine.session import fresh_folder
+from vitrine.sources.tables import TableStore, read_table
 
 
 def store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +132,9 @@ def embedding_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store rows unfit for search or training, with the reason."""
-    return emb.validate_vectors(store(spark, data_dir))
+    """Store rows unfit for search or training, with the reason (also written to a quarantine table)."""
+    tables = TableStore(spark, root=f"{fresh_folder(spark, 'store-check')}/tables")
+    return tables.save(emb.validate_vectors(store(spark, data_dir)), "embedding_quarantine")
 
 
 def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

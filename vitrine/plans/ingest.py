@@ -135,9 +135,18 @@ def download_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_resume(spark, manifest, answers, listing, CATALOG_IMAGE_ROOT, f"{run_dir}/images", tables)
 
 
+def quarantine_manifest(manifest: DataFrame, tables: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Write failing manifest rows to ``manifest_quarantine``; return (quarantined, rows to fetch)."""
+    bad = tables.save(ing.validate_manifest(manifest), "manifest_quarantine")
+    rows = ing.project_manifest(manifest)
+    cond = [rows[c].eqNullSafe(bad[c]) for c in ing.MANIFEST_COLUMNS]
+    return bad, rows.join(bad.select(*ing.MANIFEST_COLUMNS).distinct(), cond, "left_anti")
+
+
 def manifest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest rows that cannot be fetched or filed, with the reason."""
-    return ing.validate_manifest(read_table(spark, data_dir, "image_manifest"))
+    """Manifest rows that cannot be fetched or filed, with the reason (also written to a quarantine table)."""
+    tables = TableStore(spark, root=f"{fresh_folder(spark, 'manifest-check')}/tables")
+    return quarantine_manifest(read_table(spark, data_dir, "image_manifest"), tables)[0]
 
 
 def relative_paths(listing: DataFrame, root: str) -> DataFrame:
