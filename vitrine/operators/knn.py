@@ -151,11 +151,34 @@ def _collect_queries(queries: DataFrame, q: Side, max_bytes: int):
     }
 
 
+def _keep_best(qs, ds, ids, paths, k):
+    """Each query's ``k`` best (distance, then key) among the given pairs."""
+    order = np.lexsort((ids, ds, qs))
+    qs, ds, ids = qs[order], ds[order], ids[order]
+    paths = [paths[i] for i in order]
+    first = np.r_[0, np.flatnonzero(np.diff(qs)) + 1]
+    rank = np.arange(len(qs)) - np.repeat(first, np.diff(np.r_[first, len(qs)]))
+    keep = rank < k
+    return qs[keep], ds[keep], ids[keep], [p for p, kept in zip(paths, keep) if kept]
+
+
 def _scan_kernel(bc, c: Side, k: int, radius, exclude: bool):
+    schema = pa.schema([("query_key", pa.int64()), ("neighbor_key", pa.int64()),
+                        ("neighbor_path", pa.string()), ("distance", pa.float64())])
+
+    def emit(q, ids, paths, d):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(q, pa.int64()), pa.array(ids, pa.int64()), pa.array(paths, pa.string()),
+             pa.array(d, pa.float64())], schema=schema)
+
     def run(batches):
         qs = bc.value
         qm = qs["matrix"]
         qkeys = qs["keys"]
+        best_q = np.zeros(0, dtype=np.int64)
+        best_d = np.zeros(0)
+        best_id = np.zeros(0, dtype=np.int64)
+        best_path: list = []
         for batch in batches:
             if batch.num_rows == 0 or qm.shape[0] == 0:
                 continue
@@ -164,11 +187,15 @@ def _scan_kernel(bc, c: Side, k: int, radius, exclude: bool):
             excl = _exclusion_mask(qs["paths"], cpaths, qs["hashes"]) if exclude else None
             qi, ci, dist = _best_pairs(qm, cm, k, excl, radius)
             ckeys = batch.column(c.key).to_numpy().astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(qkeys[qi], pa.int64()), pa.array(ckeys[ci], pa.int64()),
-                 pa.array([cpaths[j] for j in ci], pa.string()), pa.array(dist, pa.float64())],
-                schema=pa.schema([("query_key", pa.int64()), ("neighbor_key", pa.int64()),
-                                  ("neighbor_path", pa.string()), ("distance", pa.float64())]))
+            if radius is not None:
+                yield emit(qkeys[qi], ckeys[ci], [cpaths[j] for j in ci], dist)
+                continue
+            # running top-k per query for the whole task: one emission per task
+            best_q, best_d, best_id, best_path = _keep_best(
+                np.r_[best_q, qkeys[qi]], np.r_[best_d, dist], np.r_[best_id, ckeys[ci]],
+                best_path + [cpaths[j] for j in ci], k)
+        if radius is None and len(best_q):
+            yield emit(best_q, best_id, best_path, best_d)
     return run
 
 
