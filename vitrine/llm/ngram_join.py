@@ -107,8 +107,9 @@ def tile_links(similarity: float):
         common = np.zeros((len(sets), len(sets)), np.float32)
         order = np.argsort(gram, kind="stable")
         owner, gram = owner[order], gram[order]
-        width = max(256, 8_000_000 // len(sets))
-        for start in range(0, int(place[-1]) + 1 if len(place) else 0, width):
+        several = int(shared.sum())
+        width = min(max(256, 8_000_000 // len(sets)), several)
+        for start in range(0, several, max(1, width)):
             low, high = np.searchsorted(gram, (start, start + width))
             block = np.zeros((len(sets), width), np.float32)
             block[owner[low:high], gram[low:high] - start] = 1
