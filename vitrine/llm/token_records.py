@@ -14,6 +14,7 @@ constant, which keeps checksums of data that hold checksums sound.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 from vitrine.llm.tables import stored
 from vitrine.session import fresh_folder, ship_package
 
-#: Chunks of text remembered per Python worker with their tokens.
-REMEMBERED = 1_000_000
+#: Words that a Python worker learns before it forgets those not seen since as many before.
+REMEMBERED = 700_000
 NULL_ID, WIDE = 1, 2
 #: Layout of a payload's flags and id.
 _KEY = "<Bq"
@@ -65,27 +66,52 @@ def records(source) -> Iterator[bytes]:
 class Encoder:
     """Token ids of texts, by a tokenizer whose tokens never cross white space.
 
-    Each chunk between spaces or line ends is encoded once and remembered.
+    It must also ignore case, and keep letters and digits apart from a comma or
+    full stop behind them. So each word is encoded once, however it is written,
+    and remembered. Words not seen for a while are forgotten.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.marks = {mark: self._encoded([mark])[0] for mark in ",."}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _encoded(self, chunks: list[str]) -> list[bytes]:
+        return [np.array(found.ids, self.kind).tobytes() for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    @staticmethod
+    def _word(chunk: str) -> tuple[str, str]:
+        """A chunk's word and the comma or full stop behind it."""
+        word, mark = (chunk[:-1], chunk[-1]) if chunk[-1:] in (",", ".") and chunk[-2:-1].isalnum() else (chunk, "")
+        return (word.lower() if word.isascii() and word.isalpha() else word), mark
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Make ``chunks`` known."""
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        parts = {}
+        for chunk in chunks.difference(self.known):
+            if chunk in self.older:
+                self.known[chunk] = self.older[chunk]
+            else:
+                parts[chunk] = self._word(chunk)
+        words = {word for word, _ in parts.values()}.difference(self.known)
+        new = [word for word in words if word not in self.older]
+        self.known.update((word, self.older[word]) for word in words.difference(new))
+        for start in range(0, len(new), 10_000):
+            part = new[start:start + 10_000]
+            self.known.update(zip(part, self._encoded(part), strict=True))
+        self.known.update((chunk, self.known[word] + self.marks[mark] if mark else self.known[word]) for chunk, (word, mark) in parts.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed in ``kind``."""
         chunks = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*chunks) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*chunks))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[chunk] = np.array(found.ids, self.kind).tobytes()
+        self._learn(set().union(*chunks))
         return [b"".join(map(self.known.__getitem__, found)) for found in chunks]
 
 
