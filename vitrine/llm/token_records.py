@@ -31,7 +31,7 @@ from vitrine.llm.tables import stored
 from vitrine.session import fresh_folder, ship_package
 
 #: Words that a Python worker learns before it forgets those not seen since as many before.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 NULL_ID, WIDE = 1, 2
 #: Layout of a payload's flags and id.
 _KEY = "<Bq"
@@ -63,11 +63,21 @@ def records(source) -> Iterator[bytes]:
         yield payload
 
 
+#: What byte-level tokenizers write for each byte: itself where it prints in Latin-1, else a character from 256 on.
+_HIDDEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
+_LETTERS = {byte: 256 + place for place, byte in enumerate(_HIDDEN)}
+
+
+def _plain(word: str) -> bool:
+    """Whether normalising and splitting would leave a word as it is: small Latin letters only."""
+    return word.isalpha() and word.islower() and (word.isascii() or word == word.lower() and max(word) < "\u0250")
+
+
 class Encoder:
     """Token ids of texts, by a tokenizer whose tokens never cross white space.
 
     It must also ignore case, and keep letters and digits apart from a comma or
-    full stop behind them. So each word is encoded once, however it is written,
+    full stop behind them, and work on bytes. So each word is encoded once, however it is written,
     and remembered. Words not seen for a while are forgotten.
     """
 
@@ -76,6 +86,7 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.marks = {mark: self._encoded([mark])[0] for mark in ",."}
         self.known: dict[str, bytes] = {}
@@ -84,29 +95,32 @@ class Encoder:
     def _encoded(self, chunks: list[str]) -> list[bytes]:
         return [np.array(found.ids, self.kind).tobytes() for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    @staticmethod
-    def _word(chunk: str) -> tuple[str, str]:
-        """A chunk's word and the comma or full stop behind it."""
-        word, mark = (chunk[:-1], chunk[-1]) if chunk[-1:] in (",", ".") and chunk[-2:-1].isalnum() else (chunk, "")
-        return (word.lower() if word.isascii() and word.isalpha() else word), mark
+    def _encoded_plain(self, word: str) -> bytes:
+        """The same for a plain word, from the tokenizer's model alone."""
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS)
+        return np.array([token.id for token in self.model.tokenize(letters)], self.kind).tobytes()
 
     def _learn(self, chunks: set[str]) -> None:
         """Make ``chunks`` known."""
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
-        parts = {}
-        for chunk in chunks.difference(self.known):
-            if chunk in self.older:
-                self.known[chunk] = self.older[chunk]
-            else:
-                parts[chunk] = self._word(chunk)
-        words = {word for word, _ in parts.values()}.difference(self.known)
-        new = [word for word in words if word not in self.older]
-        self.known.update((word, self.older[word]) for word in words.difference(new))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            self.known.update(zip(part, self._encoded(part), strict=True))
-        self.known.update((chunk, self.known[word] + self.marks[mark] if mark else self.known[word]) for chunk, (word, mark) in parts.items())
+        known, older, other = self.known, self.older, []
+        for chunk in chunks.difference(known):
+            if found := older.get(chunk):
+                known[chunk] = found
+                continue
+            # a comma or full stop behind a letter or digit is a token of its own
+            word, mark = (chunk[:-1], self.marks[chunk[-1]]) if chunk[-1:] in self.marks and chunk[-2:-1].isalnum() else (chunk, b"")
+            small = word.lower() if word.isascii() else word
+            if not _plain(small):
+                other.append(chunk)
+                continue
+            ids = known.get(small) or older.get(small) or self._encoded_plain(small)
+            known[small] = ids
+            known[chunk] = ids + mark
+        for start in range(0, len(other), 10_000):
+            part = other[start:start + 10_000]
+            known.update(zip(part, self._encoded(part), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed in ``kind``."""
