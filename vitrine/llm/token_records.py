@@ -14,7 +14,6 @@ constant, which keeps checksums of data that hold checksums sound.
 
 from __future__ import annotations
 
-import os
 import struct
 import uuid
 import zlib
@@ -73,60 +72,52 @@ def _plain(word: str) -> bool:
     return word.isalpha() and word.islower() and (word.isascii() or word == word.lower() and max(word) < "\u0250")
 
 
-class Encoder:
-    """Token ids of texts, by a tokenizer whose tokens never cross white space.
+class Encoder(dict):
+    """Token ids of chunks of text, by a tokenizer whose tokens never cross white space.
 
-    It must also ignore case, and keep letters and digits apart from a comma or
-    full stop behind them, and work on bytes. So each word is encoded once, however it is written,
-    and remembered. Words not seen for a while are forgotten.
+    It must also ignore case, keep letters and digits apart from a comma or
+    full stop behind them, and work on bytes. So each word is encoded once,
+    however it is written, and remembered. Words not seen for a while are
+    forgotten.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.marks = {mark: self._encoded([mark])[0] for mark in ",."}
-        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-
-    def _encoded(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(found.ids, self.kind).tobytes() for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
-    def _encoded_plain(self, word: str) -> bytes:
-        """The same for a plain word, from the tokenizer's model alone."""
-        letters = word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS)
-        return np.array([token.id for token in self.model.tokenize(letters)], self.kind).tobytes()
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Make ``chunks`` known."""
-        if len(self.known) > REMEMBERED:
-            self.older, self.known = self.known, {}
-        known, older, other = self.known, self.older, []
-        for chunk in chunks.difference(known):
-            if found := older.get(chunk):
-                known[chunk] = found
-                continue
-            # a comma or full stop behind a letter or digit is a token of its own
-            word, mark = (chunk[:-1], self.marks[chunk[-1]]) if chunk[-1:] in self.marks and chunk[-2:-1].isalnum() else (chunk, b"")
-            small = word.lower() if word.isascii() else word
-            if not _plain(small):
-                other.append(chunk)
-                continue
-            ids = known.get(small) or older.get(small) or self._encoded_plain(small)
-            known[small] = ids
-            known[chunk] = ids + mark
-        for start in range(0, len(other), 10_000):
-            part = other[start:start + 10_000]
-            known.update(zip(part, self._encoded(part), strict=True))
+        self[""] = b""
+        self.marks = {mark: self._packed(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ",."}
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.kind).tobytes()
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.older.get(chunk)
+        if ids is not None:
+            pass
+        elif chunk[-1] in self.marks and chunk[-2:-1].isalnum():
+            ids = self[chunk[:-1]] + self.marks[chunk[-1]]
+        elif _plain(chunk):  # the model alone gives the same ids
+            letters = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(_LETTERS)
+            ids = self._packed([token.id for token in self.model.tokenize(letters)])
+        elif chunk.isalpha() and max(chunk) < "\u0250" and chunk != chunk.lower():
+            ids = self[chunk.lower()]
+        else:
+            ids = self._packed(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        self[chunk] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed in ``kind``."""
-        chunks = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(set().union(*chunks))
-        return [b"".join(map(self.known.__getitem__, found)) for found in chunks]
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+            self[""] = b""
+        return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
 
 
 _encoders: dict[str, Encoder] = {}
