@@ -52,7 +52,32 @@ def test_ingest_with_stub_transport(spark):
     assert sorted(map(tuple, back)) == sorted(map(tuple, ing.category_stats(log).collect()))
 
 
-def test_live_fetch_files_bodies_in_the_fetching_task(spark):
+def test_live_fetch_asks_once_for_what_is_missing(spark):
+    work = tempfile.mkdtemp(prefix="live-")
+    asked = tempfile.mkdtemp(prefix="asked-")
+
+    answers = stub_transport()
+
+    def counting():
+        get = answers()
+
+        def noted(url):
+            handle, _ = tempfile.mkstemp(prefix=url.rsplit("/", 1)[-1] + "-", dir=asked)
+            os.close(handle)
+            return get(url)
+        return noted
+
+    rows = [(f"50% off, new+{k}", "1", "stub://img/7") for k in range(30)] + [("a", "2", "stub://img/0"), ("..", "3", "stub://img/9")]
+    manifest = spark.createDataFrame(rows, "category_name string, image_id string, image_url string")
+    for run, requests in enumerate((["0", "7"], ["0", "0", "7"])):
+        tables = TableStore(spark, root=f"{work}/tables{run}")
+        log = run_ingest(spark, manifest, None, f"{work}/images", tables, make_transport=counting)
+        assert sorted(name.split("-")[0] for name in os.listdir(asked)) == requests
+        assert log.where("status = 'success'").count() == 30 == len([d for d in os.listdir(f"{work}/images") if d.startswith("50%")])
+        assert [r.image_id for r in tables.load("quarantine").collect()] == ["3"]
+
+
+def test_live_fetch_files_every_target(spark):
     work = tempfile.mkdtemp(prefix="live-")
     manifest = _manifest(spark)
     log = run_ingest(spark, manifest, None, f"{work}/images", TableStore(spark, root=f"{work}/tables"),

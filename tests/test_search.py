@@ -101,3 +101,14 @@ def test_incremental_similar_items_equal_full_rebuild(spark):
     after = update_similar_items(before, df, new, 5)
     full = update_similar_items(None, df, df, 5)
     assert sorted(map(tuple, after.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_close_vectors_of_large_norm_keep_all_neighbours():
+    from vitrine.operators.knn import _best_pairs
+
+    rng = np.random.default_rng(4)
+    rows = 1e5 / np.sqrt(64) + rng.normal(size=(60, 64)) * 1e-4
+    found, near, _ = _best_pairs(rows[:5], rows, 19, None)
+    exact = np.argsort(((rows[:5, None] - rows[None]) ** 2).sum(-1), axis=1)[:, :19]
+    for query in range(5):
+        assert set(exact[query]) <= set(near[found == query])

@@ -33,7 +33,16 @@ def test_stratified_split_sizes_and_determinism(spark):
         assert (counts.get((label, "train"), 0), counts.get((label, "val"), 0), counts.get((label, "test"), 0)) == (tr, va, te)
     again = spl.stratified_split(df.repartition(7, "image_path"))
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
-    assert all(r.ok for r in spl.split_audit(first).collect())
+    assert all(r.ok for r in spl.split_audit(first, df).collect())
+
+
+def test_audit_notices_lost_samples_and_classes(spark):
+    df = _classes(spark)
+    split = spl.stratified_split(df)
+    lost = split.where("split = 'test' and label = 2").limit(1).select("image_path")
+    audit = {r.label: r.ok for r in spl.split_audit(split.join(lost, "image_path", "left_anti").where("label <> 3"), df).collect()}
+    assert set(audit) == set(range(len(SIZES))) and not audit[3] and all(ok for label, ok in audit.items() if label not in (2, 3))
+    assert audit[2] == lost.isEmpty()
 
 
 def test_ratios_must_sum_to_one(spark):

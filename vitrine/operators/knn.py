@@ -46,8 +46,8 @@ BLOCK_ROWS = 2048
 CHUNK_QUERIES = 512
 # Candidates an approximate search reads per query, per neighbour asked for.
 APPROX_BUDGET_PER_K = 24
-# Squared-distance slack when shortlisting with matrix products.
-_SHORTLIST_SLACK = 1e-6
+# Slack when shortlisting with matrix products, relative to the squared norms that cancel in them.
+_SHORTLIST_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
@@ -104,16 +104,18 @@ def _best_pairs(qm, cm, k, excl, radius=None):
     if qm.shape[0] == 0 or cm.shape[0] == 0:
         e = np.zeros(0, dtype=np.int64)
         return e, e, np.zeros(0)
-    d2 = (qm * qm).sum(1)[:, None] + (cm * cm).sum(1)[None, :] - 2.0 * (qm @ cm.T)
+    q2, c2 = (qm * qm).sum(1), (cm * cm).sum(1)
+    d2 = q2[:, None] + c2[None, :] - 2.0 * (qm @ cm.T)
     np.maximum(d2, 0.0, out=d2)
+    slack = (_SHORTLIST_SLACK * (1.0 + q2 + c2.max()))[:, None]
     if excl is not None:
         d2[excl] = np.inf
     if radius is not None:
-        keep = d2 <= (radius + 1e-6) ** 2
+        keep = d2 <= radius ** 2 + slack
     else:
         kk = min(k, cm.shape[0])
         kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
-        keep = (d2 <= (kth + _SHORTLIST_SLACK)[:, None]) & np.isfinite(d2)
+        keep = (d2 <= kth[:, None] + slack) & np.isfinite(d2)
     qi, ci = np.nonzero(keep)
     diff = qm[qi] - cm[ci]
     dist = np.sqrt((diff * diff).sum(1))

@@ -90,7 +90,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = spl.DEFAULT
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class sizes of the split and whether they follow the rule."""
-    return spl.split_audit(split_samples(spark, data_dir))
+    return spl.split_audit(split_samples(spark, data_dir), labelled(spark, data_dir))
 
 
 def split_select(spark: SparkSession, data_dir: str, view: str = "train") -> DataFrame:

@@ -59,17 +59,22 @@ def run_ingest(spark: SparkSession, manifest: DataFrame, answers: DataFrame | No
                tables: TableStore, make_transport=None) -> DataFrame:
     """The whole ingest job; returns the saved download log.
 
-    With ``make_transport`` the job fetches live and files each body inside
-    the fetching task (``fetch_and_file``); otherwise ``answers`` is a
-    recorded response table (``recorded_responses``) whose bodies are filed.
+    With ``make_transport`` the job fetches live: images already filed are
+    left out, every other URL is requested once and its answer saved, and the
+    saved bodies are filed. Otherwise ``answers`` is a recorded response table
+    (``recorded_responses``). Rows whose category or id cannot name a file are
+    kept in the table ``quarantine``.
     """
     src = tables.save(ing.project_manifest(manifest), "images_src")
+    tables.save(src.where(ing.invalid_target()), "quarantine")
+    filed, missing = None, src
     if make_transport is not None:
-        answers = tables.save(ing.fetch_and_file(src, make_transport, image_root), "responses")
-    else:
-        answers = answers.select("image_url", "http_code", "error", "body")
-        ing.write_files(ing.files_to_write(src, answers, image_root))
-    log = tables.save(ing.download_log(src, answers), "downloads")
+        filed = tables.save(ing.filed_targets(src, image_root), "filed")
+        missing = src.where(~ing.invalid_target()).join(filed, ["category_name", "image_id"], "left_anti")
+        answers = tables.save(ing.fetch_urls(missing, make_transport), "responses")
+    answers = answers.select("image_url", "http_code", "error", "body")
+    ing.write_files(ing.files_to_write(missing, answers, image_root))
+    log = tables.save(ing.download_log(src, answers, filed), "downloads")
     tables.save(ing.download_stats(log), "download_stats")
     stats = tables.save(ing.category_stats(log), "category_stats")
     export_category_csv(spark, stats, image_root)

@@ -14,13 +14,15 @@ WORKSPACE_CONF = "vitrine.workspace"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, as in tests) a fresh folder
-    is created and registered, so that ``DataFrame.checkpoint()`` and written
+    On a cluster the setting is required. In a local session without it, as in
+    tests, a fresh folder is created and registered, so that ``DataFrame.checkpoint()`` and written
     tables have a home.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="vitrine-")
         try:
@@ -59,10 +61,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -2,8 +2,29 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from vitrine.session import local_path
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the path in it, for tasks that write single files.
+
+    Names are taken as they are, with spaces and per cent signs. A scheme that
+    cannot be reached from Python raises.
+    """
+    scheme, found, rest = path.partition("://")
+    if not found or scheme == "file":
+        return fs.LocalFileSystem(), local_path(path)
+    authority, _, name = rest.partition("/")
+    system, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return system, f"{base.rstrip('/')}/{name}"
+
+
+def file_exists(system: fs.FileSystem, path: str) -> bool:
+    return system.get_file_info(path).type != fs.FileType.NotFound
+
 
 def _fs(spark: SparkSession, path: str, raw: bool = False):
     jvm = spark.sparkContext._jvm
