@@ -88,12 +88,13 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.codes = [token.to_bytes(int(self.kind[2:]), "little") for token in range(self.tokenizer.get_vocab_size())]
         self.older: dict[str, bytes] = {}
         self[""] = b""
         self.marks = {mark: self._packed(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ",."}
 
     def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
+        return b"".join([self.codes[token] for token in ids])
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self.older.get(chunk)
@@ -103,7 +104,7 @@ class Encoder(dict):
             ids = self[chunk[:-1]] + self.marks[chunk[-1]]
         elif _plain(chunk):  # the model alone gives the same ids
             letters = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(_LETTERS)
-            ids = self._packed([token.id for token in self.model.tokenize(letters)])
+            ids = b"".join([self.codes[token.id] for token in self.model.tokenize(letters)])
         elif chunk.isalpha() and max(chunk) < "\u0250" and chunk != chunk.lower():
             ids = self[chunk.lower()]
         else:
