@@ -15,7 +15,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,6 +96,43 @@ def load_centroids(centroid_df: DataFrame) -> np.ndarray:
     return np.stack([np.asarray(r["centroid"], dtype=np.float64) for r in rows])
 
 
+def recall_by_cells(neighbours: DataFrame, cells: DataFrame, centroids: np.ndarray,
+                    goal: float = 0.9) -> DataFrame:
+    """Recall and share of rows read for 1, 2, 4, ... cells per search, up to all.
+
+    ``neighbours`` holds the exact ``query_id, neighbor_id``. A search finds a
+    true neighbour if and only if it reads its cell, so the place of that cell in
+    the query's order of cells gives the recall for every number of cells at once.
+    ``chosen`` marks the smallest number that reaches ``goal``.
+    """
+    ship_package(cells.sparkSession)
+    n_cells = len(centroids)
+    probes = [1 << i for i in range(n_cells.bit_length()) if 1 << i < n_cells] + [n_cells]
+    sizes = np.zeros(n_cells)
+    for row in cells.groupBy("cell").count().collect():
+        sizes[row["cell"]] = row["count"]
+
+    @F.pandas_udf("recall array<double>, share array<double>")
+    def measure(vectors: pd.Series, found: pd.Series) -> pd.DataFrame:
+        x = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+        far = (x * x).sum(1)[:, None] + (centroids * centroids).sum(1)[None, :] - 2.0 * (x @ centroids.T)
+        order = np.argsort(far, axis=1, kind="stable")
+        place = np.argsort(order, axis=1)
+        read = np.cumsum(sizes[order], axis=1) / sizes.sum()
+        recall = [[float((place[i, near] < p).mean()) for p in probes] for i, near in enumerate(found)]
+        return pd.DataFrame({"recall": recall, "share": list(read[:, np.array(probes) - 1])})
+
+    near = neighbours.join(cells.select(F.col("id").alias("neighbor_id"), "cell"), "neighbor_id").groupBy(
+        F.col("query_id").alias("id")).agg(F.collect_list("cell").alias("found"))
+    measured = cells.select("id", "embedding").join(near, "id").select(measure("embedding", "found").alias("m"))
+    per_probe = measured.select(F.posexplode(F.arrays_zip("m.recall", "m.share")).alias("i", "m")).groupBy("i").agg(
+        F.count(F.lit(1)).alias("n_queries"), F.avg("m.recall").alias("recall"), F.avg("m.share").alias("read_share"))
+    nprobe = F.get(F.array(*[F.lit(p) for p in probes]), F.col("i"))
+    enough = F.min(F.when(F.col("recall") >= goal, F.col("nprobe"))).over(Window.partitionBy())
+    return per_probe.withColumn("nprobe", nprobe).select(
+        "nprobe", "n_queries", "recall", "read_share", (F.col("nprobe") == enough).alias("chosen"))
+
+
 def build_index(vectors: DataFrame, location: str, vector_col: str = "embedding", n_cells: int | None = None,
                 seed: int = 42) -> tuple[np.ndarray, DataFrame]:
     """Fit centroids, save them to ``<location>/centroids`` and the vectors laid out by
@@ -109,10 +146,18 @@ def build_index(vectors: DataFrame, location: str, vector_col: str = "embedding"
     return centroids, spark.read.parquet(f"{location}/cells")
 
 
+def load_index(spark: SparkSession, location: str) -> tuple[np.ndarray, DataFrame]:
+    """Centroids and cell table of a saved index."""
+    return load_centroids(spark.read.parquet(f"{location}/centroids")), spark.read.parquet(f"{location}/cells")
+
+
 def append_to_index(vectors: DataFrame, location: str, vector_col: str = "embedding") -> DataFrame:
-    """Assign new vectors with the saved centroids and append them to the cell layout."""
-    spark = vectors.sparkSession
-    centroids = load_centroids(spark.read.parquet(f"{location}/centroids"))
+    """Assign the vectors whose ``id`` the index lacks with its saved centroids and append them.
+
+    Rows already in the index keep their cell; appending twice adds nothing.
+    """
+    centroids, cells = load_index(vectors.sparkSession, location)
+    vectors = vectors.join(cells.select("id"), "id", "left_anti").select(*vectors.columns)
     assigned = assign_cells(vectors, centroids, vector_col)
     assigned.hint("rebalance", "cell").write.mode("append").partitionBy("cell").parquet(f"{location}/cells")
     return assigned

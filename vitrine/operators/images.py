@@ -20,6 +20,7 @@ from vitrine.functions import codecs, imaging
 from vitrine.functions.rand import uniform, uniform_between
 from vitrine.operators.knn import spread
 from vitrine.session import fresh_folder, ship_package
+from vitrine.sources.files import file_system
 
 DECODED_SCHEMA = T.StructType([
     T.StructField("image_path", T.StringType()),
@@ -66,20 +67,16 @@ def _decode_kernel(batches):
 
 def _stage_kernel(folder: str):
     def run(batches):
-        import os
-
-        from vitrine.session import local_path
-
-        root = local_path(folder)
-        os.makedirs(root, exist_ok=True)
+        system, root = file_system(folder)
+        system.create_dir(root, recursive=True)
         for batch in batches:
             names = []
             for key, content in zip(batch.column("_key").to_pylist(), batch.column("content").to_pylist()):
                 name = f"{key}.img"
-                tmp = os.path.join(root, f".{name}.part")
-                with open(tmp, "wb") as fh:
-                    fh.write(content)
-                os.replace(tmp, os.path.join(root, name))
+                tmp = f"{root}/.{name}.part"
+                with system.open_output_stream(tmp) as out:
+                    out.write(content)
+                system.move(tmp, f"{root}/{name}")
                 names.append(name)
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], names=["file"])
     return run
@@ -177,8 +174,17 @@ def decode_images(scan: DataFrame, staging: str | None = None) -> DataFrame:
     return decoded.drop("_jvm").unionByName(_decode_with_jvm(jvm, folder))
 
 
-def undecodable(decoded: DataFrame) -> DataFrame:
-    return decoded.where(~F.col("ok")).select("image_path", "category_name")
+def decode_photos(photos: DataFrame) -> DataFrame:
+    """RGB pixels of a photo listing (``path, content``): ``path, width, height, data, ok``.
+
+    A JPEG file without an end mark was cut off, and its readers would fill the
+    rest with grey: such files are reported as broken, like unreadable ones.
+    """
+    content = F.col("content")
+    cut = (format_of(content) == "jpeg") & (F.locate("FFD9", F.hex(F.substring(content, -64, 64))) == 0)
+    rows = photos.select(F.col("path").alias("image_path"), F.lit("").alias("category_name"),
+                         F.when(~cut, content).alias("content"))
+    return decode_images(rows).select(F.col("image_path").alias("path"), "width", "height", "data", "ok")
 
 
 # ---------------------------------------------------------- pixel chains

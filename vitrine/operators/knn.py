@@ -310,6 +310,8 @@ def _indexed_join(queries: DataFrame, q: Side, candidates: DataFrame, c: Side, k
         nq = max(1, math.ceil(probe_counts.get(cell, 0) / chunk_queries))
         layout_rows.append((cell, nb, nq))
     layout = F.broadcast(spark.createDataFrame(layout_rows, "cell int, nb int, nq int"))
+    if len(probe_counts) < n_cells:  # a saved layout is partitioned by cell: the others are not read
+        cells = cells.where(F.col("cell").isin(list(probe_counts)))
     cand = (
         cells.select(F.col(c.key).cast("long").alias("_ckey"), F.col(c.vector).alias("_cvec"),
                      (F.col(c.path) if c.path else F.lit(None).cast("string")).alias("_cpath"), "cell")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.functions import scores as S
+from vitrine.functions.vectors import with_scalar
 from vitrine.operators.samples import tier_of
-from vitrine.session import ship_package
+from vitrine.session import checkpoint_root, ship_package
 
 # Largest head, in bytes of float64 weights, shipped whole to every task.
 MAX_HEAD_BYTES = 512 << 20
@@ -120,6 +121,93 @@ def tier_accuracy(pred: DataFrame, classes: DataFrame, counts: DataFrame, head_m
     return out.withColumn("low", (F.col("tier") == "tail") & (F.col("accuracy") < low_below))
 
 
+def class_report(pred: DataFrame, classes: DataFrame) -> DataFrame:
+    """Precision, recall, F1 and the commonest mistake per run and class.
+
+    Rows are counted per (run, label, prediction) first; everything else comes from those counts.
+    """
+    pairs = pred.groupBy("run_id", "label", F.col("predicted_label").alias("guess")).agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(0).cast("long")
+    hit = F.col("label") == F.col("guess")
+    as_label = pairs.select(
+        "run_id", "label", F.col("n").alias("support"), none.alias("predicted"), F.when(hit, F.col("n")).otherwise(none).alias("correct"),
+        F.when(~hit, F.struct("n", (-F.col("guess")).alias("first"))).alias("mistake"))
+    as_guess = pairs.select(
+        "run_id", F.col("guess").alias("label"), none.alias("support"), F.col("n").alias("predicted"),
+        none.alias("correct"), F.lit(None).alias("mistake"))
+    per_class = as_label.union(as_guess).groupBy("run_id", "label").agg(
+        F.sum("support").alias("support"), F.sum("predicted").alias("predicted"),
+        F.sum("correct").alias("correct"), F.max("mistake").alias("mistake"))
+    return attach_names(per_class, classes, "label", "class_name").select(
+        "run_id", "label", "class_name", "support", "predicted", "correct",
+        F.try_divide("correct", "predicted").alias("precision"), F.try_divide("correct", "support").alias("recall"),
+        (2 * F.col("correct") / (F.col("support") + F.col("predicted"))).alias("f1"),
+        (-F.col("mistake.first")).cast("int").alias("mistaken_for"))
+
+
+# ----------------------------------------------------------- temperatures
+
+# Scales (1 / temperature) tried between the bounds of each run in one pass, and the number of passes:
+# bounds narrow 17-fold a pass, to a relative width below 1e-10.
+SCALES_PER_PASS = 16
+PASSES = 9
+
+
+def _scales(low, high):
+    """``SCALES_PER_PASS`` scales between each ``low`` and ``high``, evenly spaced in their logarithm."""
+    steps = np.arange(1, SCALES_PER_PASS + 1) / (SCALES_PER_PASS + 1)
+    return np.exp(np.log(low)[:, None] + (np.log(high) - np.log(low))[:, None] * steps)
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _slopes(logits: pd.Series, label: pd.Series, low: pd.Series, high: pd.Series) -> pd.Series:
+    """Slope of each row's cross-entropy at every tried scale."""
+    out = []
+    for z, y, scales in zip(logits, label, _scales(low.to_numpy(), high.to_numpy())):
+        below = np.asarray(z, dtype=np.float64) - np.max(z)
+        p = np.exp(scales[:, None] * below)
+        out.append((p @ below) / p.sum(1) - below[y])
+    return pd.Series(out)
+
+
+def fit_temperatures(logits_df: DataFrame, coldest: float = 0.01, hottest: float = 100.0) -> DataFrame:
+    """The temperature per run under which its cross-entropy is smallest.
+
+    The loss is convex in 1 / temperature, so the sign of its slope tells on
+    which side the optimum lies. Each pass sums the slopes at several scales
+    over all rows and narrows the bounds of every run at once.
+    """
+    spark = logits_df.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    rows = scored_rows(logits_df).select("run_id", "label", "logits")
+    bounds = rows.select("run_id").distinct().select(
+        "run_id", F.lit(1.0 / hottest).alias("low"), F.lit(1.0 / coldest).alias("high"))
+    for _ in range(PASSES):
+        slopes = rows.join(bounds, "run_id").select(
+            "run_id", "low", "high", _slopes("logits", "label", "low", "high").alias("slopes"))
+        sums = slopes.groupBy("run_id", "low", "high").agg(
+            F.array(*[F.sum(F.get("slopes", F.lit(i))) for i in range(SCALES_PER_PASS)]).alias("slopes"))
+        falling = F.size(F.filter("slopes", lambda s: s < 0))
+        width = F.log(F.col("high") / F.col("low")) / (SCALES_PER_PASS + 1)
+        bounds = sums.select(
+            "run_id", (F.col("low") * F.exp(width * falling)).alias("low"),
+            F.least("high", F.col("low") * F.exp(width * (falling + 1))).alias("high")).checkpoint()
+    scale = F.col("low")
+    losses = rows.join(bounds, "run_id").select(
+        "run_id", scale.alias("scale"), S.nll("logits", "label").alias("before"),
+        S.nll(with_scalar(F.col("logits"), scale, lambda x, s: x * s), "label").alias("after"))
+    means = losses.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.first("scale").alias("scale"),
+        F.avg("before").alias("loss_before"), F.avg("after").alias("after"))
+    better = F.col("after") < F.col("loss_before")
+    return means.select(
+        "run_id", "n_rows",
+        F.when(better, F.greatest(F.lit(coldest), F.least(F.lit(hottest), 1 / F.col("scale")))).otherwise(1.0)
+        .alias("temperature"),
+        "loss_before", F.least("after", "loss_before").alias("loss_after"))
+
+
 # ---------------------------------------------------------------- heads
 
 def _check_head_size(*arrays: np.ndarray) -> None:

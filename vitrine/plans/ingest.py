@@ -13,6 +13,8 @@ network; ``run_ingest`` accepts a live transport instead.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from vitrine.session import fresh_folder
 from vitrine.sources import files
 from vitrine.sources.tables import TableStore, read_table
 
+logger = logging.getLogger(__name__)
+
 # Where the catalogue's image folder lives, as named in file listings.
 CATALOG_IMAGE_ROOT = "file:/mnt/catalog/images"
 CSV_NAME = "df_categories.csv"
@@ -31,8 +35,19 @@ def read_manifest_csv(spark: SparkSession, path: str) -> DataFrame:
     """The source manifest: a CSV (optionally ``.zst`` compressed) with a header.
 
     Every column is read as a string, so ids such as ``007`` keep their zeros.
+    Quoted values may hold line breaks and doubled quotes; an empty value is null.
     """
-    return ing.project_manifest(spark.read.csv(path, header=True, inferSchema=False))
+    rows = ing.project_manifest(spark.read.csv(
+        path, header=True, inferSchema=False, multiLine=True, escape='"',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in rows.columns])
+
+
+def load_manifest(spark: SparkSession, path: str, tables: TableStore) -> DataFrame:
+    """Replace table ``images_src`` with the rows of a manifest CSV and log their number."""
+    loaded = tables.save(read_manifest_csv(spark, path), "images_src")
+    logger.info("%d manifest rows loaded from %s", loaded.count(), path)
+    return loaded
 
 
 def export_category_csv(spark: SparkSession, stats: DataFrame, root: str, name: str = CSV_NAME) -> str:
@@ -100,34 +115,36 @@ def run_resume(spark: SparkSession, manifest: DataFrame, answers: DataFrame, lis
     return log
 
 
-def _replay_run(spark: SparkSession, data_dir: str):
-    run_dir = fresh_folder(spark, "ingest")
-    tables = TableStore(spark, root=f"{run_dir}/tables")
-    manifest = read_table(spark, data_dir, "image_manifest")
-    answers = ing.recorded_responses(read_table(spark, data_dir, "url_responses"), attempt=1)
-    log = run_ingest(spark, manifest, answers, f"{run_dir}/images", tables)
-    return run_dir, tables, log
+def _replay_log(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """The saved log of a replayed first run without its files, for statistics."""
+    run_dir = fresh_folder(spark, "ingest-log")
+    answers = ing.recorded_responses(read_table(spark, data_dir, "url_responses").withColumn("body", F.lit(None)), 1)
+    log = ing.download_log(read_table(spark, data_dir, "image_manifest"), answers)
+    return run_dir, TableStore(spark, root=f"{run_dir}/tables").save(log, "downloads")
 
 
 def dataset_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh ingest run replaying the first fetch attempt; returns the download log."""
-    return _replay_run(spark, data_dir)[2]
+    run_dir = fresh_folder(spark, "ingest")
+    answers = ing.recorded_responses(read_table(spark, data_dir, "url_responses"), attempt=1)
+    return run_ingest(spark, read_table(spark, data_dir, "image_manifest"), answers, f"{run_dir}/images",
+                      TableStore(spark, root=f"{run_dir}/tables"))
 
 
 def download_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts per status, read from the saved log of a fresh run."""
-    return _replay_run(spark, data_dir)[1].load("download_stats")
+    return ing.download_stats(_replay_log(spark, data_dir)[1])
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful downloads per category, read from the saved log."""
-    return _replay_run(spark, data_dir)[1].load("category_stats")
+    return ing.category_stats(_replay_log(spark, data_dir)[1])
 
 
 def category_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported ``df_categories.csv`` read back."""
-    run_dir = _replay_run(spark, data_dir)[0]
-    return read_category_csv(spark, f"{run_dir}/images/{CSV_NAME}")
+    run_dir, log = _replay_log(spark, data_dir)
+    return read_category_csv(spark, export_category_csv(spark, ing.category_stats(log), f"{run_dir}/images"))
 
 
 def download_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +180,12 @@ def relative_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return relative_paths(read_table(spark, data_dir, "image_files"), CATALOG_IMAGE_ROOT)
 
 
+def corpus_files(listing: DataFrame, root: str) -> DataFrame:
+    """The listed files that are images in a class folder under ``root``, with their ``image_path``."""
+    return listing.withColumn("image_path", strip_root(F.col("path"), root)).where(
+        F.col("image_path").contains("/") & has_image_extension("image_path"))
+
+
 def scan_image_folder(listing: DataFrame, root: str) -> DataFrame:
     """Image files in a class folder under ``root``: ``image_path, category_name, length, content``.
 
@@ -170,10 +193,8 @@ def scan_image_folder(listing: DataFrame, root: str) -> DataFrame:
     ``length``, ``content``); files directly in the root and other extensions
     are left out.
     """
-    rel = strip_root(F.col("path"), root)
     return (
-        listing.select(rel.alias("image_path"), "length", "content")
-        .where(F.col("image_path").isNotNull() & F.col("image_path").contains("/") & has_image_extension("image_path"))
+        corpus_files(listing, root)
         .select("image_path", F.substring_index("image_path", "/", 1).alias("category_name"), "length", "content")
     )
 

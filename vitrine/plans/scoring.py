@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vitrine.functions import scores as S
 from vitrine.operators import samples as smp
 from vitrine.operators import scoring as sc
-from vitrine.sources.tables import read_table
+from vitrine.session import fresh_folder
+from vitrine.sources.tables import TableStore, read_table
 
 
 def _logits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +60,28 @@ def weighted_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation loss (weighted asymmetric) and accuracy per scoring run."""
-    return _run_metrics(spark, data_dir).select(
+    """Validation loss (weighted asymmetric) and accuracy per scoring run, also logged to a history table."""
+    metrics = _run_metrics(spark, data_dir).select(
         "run_id", "n_rows", F.col("weighted_asl").alias("val_loss"), F.col("accuracy").alias("val_accuracy"))
+    log_validation(metrics, TableStore(spark, root=f"{fresh_folder(spark, 'validation')}/tables"))
+    return metrics
+
+
+def log_validation(metrics: DataFrame, tables: TableStore, epoch: int = 0) -> DataFrame:
+    """Append one row per run for ``epoch`` to table ``train_history``; returns the whole table."""
+    return tables.save(metrics.select(
+        "run_id", F.lit(epoch).alias("epoch"), F.lit(None).cast("double").alias("train_loss"), "val_loss",
+        "val_accuracy", F.current_timestamp().alias("logged_at")), "train_history", mode="append")
+
+
+def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes each run gets wrong, and what it takes them for."""
+    return sc.class_report(sc.predictions(_logits(spark, data_dir)), _classes(spark, data_dir))
+
+
+def temperature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One temperature per run that makes its confidences honest."""
+    return sc.fit_temperatures(_logits(spark, data_dir))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +168,21 @@ LEFT JOIN class_dictionary t ON p.label = t.label
 LEFT JOIN class_dictionary q ON p.predicted_label = q.label
 """
 
+CLASS_REPORT_SQL = f"""
+WITH p AS ({ARGMAX_CONFIDENCE_SQL}),
+s AS (SELECT run_id, label, count(*) AS support, count(*) FILTER (WHERE correct) AS correct FROM p GROUP BY ALL),
+g AS (SELECT run_id, predicted_label AS label, count(*) AS predicted FROM p GROUP BY ALL),
+m AS (SELECT run_id, label, predicted_label, row_number() OVER (
+        PARTITION BY run_id, label ORDER BY count(*) DESC, predicted_label) AS rn
+      FROM p WHERE NOT correct GROUP BY run_id, label, predicted_label)
+SELECT run_id, label, d.category_name AS class_name, coalesce(support, 0) AS support, coalesce(predicted, 0) AS predicted,
+       coalesce(correct, 0) AS correct, coalesce(correct, 0)::DOUBLE / predicted AS precision,
+       correct::DOUBLE / support AS recall,
+       2.0 * coalesce(correct, 0) / (coalesce(support, 0) + coalesce(predicted, 0)) AS f1, m.predicted_label AS mistaken_for
+FROM s FULL JOIN g USING (run_id, label) LEFT JOIN m ON m.run_id = coalesce(s.run_id, g.run_id)
+  AND m.label = coalesce(s.label, g.label) AND rn = 1 LEFT JOIN class_dictionary d ON d.label = coalesce(s.label, g.label)
+"""
+
 _ROW_TERMS_SQL = """
 SELECT run_id, label, logits, list_max(logits) AS m,
        ln(list_sum(list_transform(logits, lambda x: exp(x - list_max(logits))))) AS lse, len(logits) AS k

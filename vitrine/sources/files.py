@@ -50,6 +50,13 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile()]
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def rename(spark: SparkSession, src: str, dst: str, replace: bool = True) -> None:
     """Move ``src`` to ``dst`` in one step; an existing file ``dst`` is overwritten when ``replace``."""
     fs, s = _fs(spark, src, raw=True)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.sources import files
+
 # The catalogue tables a job can read.
 CATALOGUE_TABLES = (
     "image_manifest",
@@ -20,6 +22,7 @@ CATALOGUE_TABLES = (
     "train_history",
     "model_logits",
     "class_dictionary",
+    "photo_files",
 )
 
 
@@ -69,8 +72,28 @@ class TableStore:
     def exists(self, name: str) -> bool:
         if self.database:
             return self.spark.catalog.tableExists(self.location(name))
-        import os
-
-        from vitrine.session import local_path
-
-        return os.path.isdir(local_path(self.location(name)))
+        return files.exists(self.spark, self.location(name))
+
+    def _versions(self, name: str) -> list[str]:
+        """Folders of the complete versions of ``name``, oldest first."""
+        return [v for v in sorted(files.list_folders(self.spark, f"{self.root}/{name}"))
+                if files.exists(self.spark, f"{v}/_SUCCESS")]
+
+    def load_latest(self, name: str) -> DataFrame | None:
+        """The last complete version written by ``save_next``, or ``None``."""
+        versions = self._versions(name)
+        return self.spark.read.parquet(versions[-1]) if versions else None
+
+    def save_next(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as the next version of ``name``; ``df`` may read the version before it.
+
+        Readers see the old version until the new one is complete, also when the write fails.
+        """
+        self._check_root()
+        number = len(files.list_folders(self.spark, f"{self.root}/{name}"))
+        df.write.parquet(f"{self.root}/{name}/v{number:08d}")
+        return self.load_latest(name)
+
+    def _check_root(self) -> None:
+        if not self.root:
+            raise ValueError("versions are kept under a root folder, not in a database")
