@@ -181,7 +181,7 @@ def decode_photos(photos: DataFrame) -> DataFrame:
     rest with grey: such files are reported as broken, like unreadable ones.
     """
     content = F.col("content")
-    cut = (format_of(content) == "jpeg") & (F.locate("FFD9", F.hex(F.substring(content, -64, 64))) == 0)
+    cut = (format_of(content) == "jpeg") & ~F.hex(F.substring(content, -64, 64)).rlike("^(?:..)*FFD9")
     rows = photos.select(F.col("path").alias("image_path"), F.lit("").alias("category_name"),
                          F.when(~cut, content).alias("content"))
     return decode_images(rows).select(F.col("image_path").alias("path"), "width", "height", "data", "ok")
