@@ -95,6 +95,22 @@ def test_urls_are_parsed_and_judged(spark):
     assert url_filters.url_verdicts(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
 
 
+def test_templates_without_rules_go_by_other_hosts(spark):
+    # a.com has more blocked than allowed pages, and none of its /en/ pages has a rule
+    sizes = {("a.com", "de"): 60, ("a.com", "fr"): 30, ("a.com", "en"): 40, ("x.org", "en"): 50, ("x.org", "de"): 30}
+    urls = [f"http://{host}/{section}/{k}" for (host, section), n in sizes.items() for k in range(n)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filters.url_verdicts(pages, [*RULES, ("allow", "com", "/fr/")]).where("host = 'a.com'").collect()
+    assert len(got) == 130 and {(r.template, r.verdict) for r in got} == {("/de/*", "block"), ("/fr/*", "allow"), ("/en/*", "allow")}
+
+
+def test_alike_branches_are_merged_at_every_level(spark):
+    counts = [("/a/x", 30, 30), ("/a/y", 30, 0), ("/a/z", 5, 5), ("/b/x", 40, 20), ("/b/y", 40, 22), ("", 0, 0)]
+    rows = spark.createDataFrame([("h", t, n + 1, n, float(bad)) for t, n, bad in counts], "host string, template string, n long, judged long, bad double")
+    got = {r.template: (r.judged, r.bad) for r in url_filters._merged(rows).collect()}
+    assert got == {"/a/x": (30, 30), "/a/y": (30, 0), "/a/z": (5, 5), "/b/x": (145, 77), "/b/y": (145, 77), "": (0, 0)}
+
+
 def test_forest_removes_false_positives(spark):
     # credentials and card numbers made up for this test
     draw = np.random.default_rng(0)

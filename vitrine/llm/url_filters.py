@@ -2,9 +2,11 @@
 
 Paths form a tree per host. A branch that few addresses share, on the host and
 on all hosts, is a value, not a section, and becomes a wildcard. Every template then has the share of blocked
-addresses among those the rules judge; branches that do not differ from their
-host beyond chance are merged into it. An address without a rule is blocked when
-its template's share, smoothed by the same template on all hosts, is over a half.
+addresses among those the rules judge. At every level, a branch is merged with
+its siblings when both have enough judged addresses to be compared and do not
+differ beyond chance. An address without a rule is blocked when its template's
+share, smoothed by the same template on all hosts, is over a half; a template
+that no rule judges on its host thus goes by what it is elsewhere.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ DEPTH = 3
 SHARED, SHARE = 3, 0.01
 #: Labelled addresses that the smoothing counts as much as.
 WEIGHT = 4.0
-#: Standard errors by which a branch must differ from its host to stand alone.
+#: Judged addresses that a branch and its siblings each need to be compared.
+ENOUGH = 20
+#: Standard errors by which a branch must differ from its siblings to stand alone.
 DIFFERS = 2.0
 
 Rule = tuple[str, str, str]
@@ -53,7 +57,7 @@ def _sections(counts: DataFrame, node: list[str]) -> DataFrame:
 
 
 def _templates(urls: DataFrame) -> DataFrame:
-    """``urls`` with ``template`` and ``branch``, its first segment."""
+    """``urls`` with ``template``."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     urls = urls.withColumn("segments", F.slice(segments, 1, DEPTH)).withColumn("deeper", F.size(segments) > DEPTH).withColumn("template", F.lit(""))
     for k in range(DEPTH):
@@ -65,9 +69,29 @@ def _templates(urls: DataFrame) -> DataFrame:
         step = F.when(F.col("segment").isNull(), "").when(F.col("own") | F.col("usual"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         urls = urls.join(own, ["host", "template", "segment"], "left").join(usual, ["template", "segment"], "left")
         urls = stored(urls.withColumn("template", F.concat("template", step)).drop("own", "usual"), "url-templates")
+    return urls.withColumn("template", F.concat("template", F.when(F.col("deeper"), "/**").otherwise(""))).drop("segments", "segment", "deeper")
+
+
+def _merged(counts: DataFrame) -> DataFrame:
+    """``host, template, judged, bad`` of the largest branch that each template is merged into.
+
+    ``counts`` has ``n``, ``judged`` and ``bad`` of every host and template.
+    """
+    parts = F.split("template", "/")
+    # every node from the host down to the template, which ends in a node of its own
+    nodes = F.concat(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, F.lit(1), k), "/")), F.array(F.concat("template", F.lit("/"))))
+    paths = counts.select("*", F.posexplode(nodes).alias("level", "node")).withColumn("parent", F.get(nodes, F.col("level") - 1))
+    tree = stored(
+        paths.groupBy("host", "level", "node", "parent").agg(F.sum("n").alias("n"), F.sum("judged").alias("judged"), F.sum("bad").alias("bad")), "url-branches")
+    above = tree.select("host", (F.col("level") + 1).alias("level"), F.col("node").alias("parent"), *[F.col(c).alias(f"all_{c}") for c in ("n", "judged", "bad")])
+    others, share = F.col("all_judged") - F.col("judged"), F.col("all_bad") / F.col("all_judged")
+    gap = F.abs(F.col("bad") / F.col("judged") - (F.col("all_bad") - F.col("bad")) / others)
+    alike = gap <= DIFFERS * F.sqrt(share * (1 - share) * (1 / F.col("judged") + 1 / others))
+    joins = F.when(F.col("n") == F.col("all_n"), True).when((F.col("judged") >= ENOUGH) & (others >= ENOUGH), alike).otherwise(False)
+    alone = tree.join(above, ["host", "level", "parent"], "left").where(~joins).select("host", "level", "node", "judged", "bad")
     return (
-        urls.withColumn("template", F.concat("template", F.when(F.col("deeper"), "/**").otherwise("")))
-        .withColumn("branch", F.coalesce(F.regexp_extract("template", "^(/[^/]*)", 1), F.lit(""))).drop("segments", "segment", "deeper"))
+        paths.select("host", "template", "level", "node").join(alone, ["host", "level", "node"])
+        .groupBy("host", "template").agg(F.max_by(F.struct("judged", "bad"), "level").alias("branch")).select("host", "template", "branch.*"))
 
 
 def url_verdicts(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -86,19 +110,13 @@ def url_verdicts(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id
 
     blocked = F.when(F.col("ruled") == "block", 1.0).when(F.col("ruled") == "allow", 0.0)
     counts = stored(
-        urls.groupBy("host", "branch", "template").agg(F.count(blocked).alias("judged"), F.coalesce(F.sum(blocked), F.lit(0.0)).alias("bad")), "url-counts")
+        urls.groupBy("host", "template").agg(F.count("*").alias("n"), F.count(blocked).alias("judged"), F.coalesce(F.sum(blocked), F.lit(0.0)).alias("bad")), "url-counts")
     whole = counts.agg(((F.coalesce(F.sum("bad"), F.lit(0.0)) + 0.5) / (F.coalesce(F.sum("judged"), F.lit(0)) + 1.5)).alias("base"))
     anywhere = (
         counts.groupBy("template").agg(F.sum("judged").alias("judged"), F.sum("bad").alias("bad")).crossJoin(F.broadcast(whole))
         .select("template", ((F.col("bad") + WEIGHT * F.col("base")) / (F.col("judged") + WEIGHT)).alias("usual")))
-    hosts = counts.groupBy("host").agg(F.sum("judged").alias("host_judged"), F.sum("bad").alias("host_bad"))
-    branches = counts.groupBy("host", "branch").agg(F.sum("judged").alias("branch_judged"), F.sum("bad").alias("branch_bad"))
-    share = (F.col("host_bad") + 1) / (F.col("host_judged") + 2)
-    apart = F.abs(F.col("branch_bad") - share * F.col("branch_judged")) > DIFFERS * F.sqrt(F.col("branch_judged") * share * (1 - share))
     scored = (
-        counts.join(branches, ["host", "branch"]).join(hosts, "host").join(anywhere, "template")
-        .withColumn("bad", F.when(apart, F.col("branch_bad")).otherwise(F.col("host_bad")))
-        .withColumn("judged", F.when(apart, F.col("branch_judged")).otherwise(F.col("host_judged")))
+        _merged(counts).join(anywhere, "template")
         .select("host", "template", ((F.col("bad") + WEIGHT * F.col("usual")) / (F.col("judged") + WEIGHT)).alias("blocked_share")))
     learned = F.when(F.col("blocked_share") > 0.5, "block").otherwise("allow")
     return (
