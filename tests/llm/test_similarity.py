@@ -107,6 +107,19 @@ def test_benchmark_items_are_found_where_they_are(spark):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_items_are_found_without_their_ends():
+    items, prose = _sentences(6, 1000, 9), _sentences(6, 100, 10)
+    cut = [f"{before} {' '.join(item.split()[50:-50])} {before}" for item, before in zip(items, prose, strict=True)]
+    changed = items[0].split()
+    for k in range(9, 1000, 60):
+        changed[k] = "other"
+    changed[0] = changed[-1] = "other"
+    index = decontamination.Items(list(range(6)), items)
+    found = index.find([*cut, None, "", " ".join(changed), *prose])
+    assert sorted((text, item) for text, item, *_ in found) == [*((k, k) for k in range(6)), (8, 0)]
+    assert all(alike == pytest.approx(896 / 1096, abs=0.01) and first == 50 for text, _, alike, first in found if text < 6)
+
+
 def test_words_ignore_case_and_punctuation_in_pieces_of_any_size(monkeypatch):
     texts = ["The, cat!  sat", None, "", "the CAT sat on été", "--- ***", "ÉTÉ"]
     whole, ends = hashed_words(texts)

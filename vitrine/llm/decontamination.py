@@ -3,16 +3,18 @@
 Both ends of an item, and every window of the same size in a document, get a
 64-bit SimHash of their words. An index of fingerprint blocks returns all
 item ends within a fixed Hamming radius of a window: of three blocks, one
-differs in at most a third of the radius. Each candidate is then compared with
-the item as a whole, by the weighted Jaccard similarity of word n-grams, in
-which n-grams that few items hold weigh more.
+differs in at most a third of the radius. Where both ends are cut or changed,
+short windows from all over the item lead to it: they weigh so much together
+that a text as similar as asked for must hold one of them unchanged. Each
+candidate is then compared with the item as a whole, by the weighted Jaccard
+similarity of word n-grams, in which n-grams that few items hold weigh more.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from vitrine.session import ship_package
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Window sizes; an item uses the largest that it fills. Longer items are found by their ends.
+#: Sizes of the windows at an item's ends; an item uses the largest that it fills.
 WINDOWS = (5, 10, 20, 40, 80, 160)
 #: Bits that two fingerprints may differ in, and the widths of the three blocks.
 RADIUS = 8
@@ -103,6 +105,13 @@ class Items:
         self.other = math.log1p(len(hashed))
         self.seen = np.zeros(1 << 22, bool)
         self.seen[known & _LOW] = True
+        self.totals = np.array([self.weigh(grams) for grams in self.grams])
+        chosen = [self._windows(k, found) for k, (_, found) in enumerate(hashed)]
+        gram, self.shifts = np.concatenate([*chosen, np.zeros((2, 0), np.int64)], axis=1)
+        order = np.argsort(gram, kind="stable")
+        self.owners, self.shifts = np.repeat(np.arange(len(chosen)), [part.shape[1] for part in chosen])[order], self.shifts[order]
+        # where the windows of each known n-gram begin
+        self.starts = np.searchsorted(gram[order], np.arange(len(known) + 1))
         self.indexes = {}
         for size in WINDOWS:
             mine = [k for k, n in enumerate(self.sizes) if max(w for w in WINDOWS if w <= n) == size]
@@ -111,6 +120,38 @@ class Items:
                 prints = np.concatenate([simhashes(part, size) for _, part, _ in ends])
                 self.indexes[size] = HammingIndex(prints), np.array([k for k, _, _ in ends]), np.array([s for _, _, s in ends])
 
+    def _windows(self, item: int, words: np.ndarray) -> np.ndarray:
+        """N-grams that a similar text can't all lack, and where they are in the item.
+
+        A similar text holds at least the part ``similarity`` of the item's
+        weight, so they have to weigh more than the rest. Rare ones come first,
+        and among equals those that adjoin one another.
+        """
+        grams, at = np.unique(shingle_hashes(words, WORDS), return_index=True)
+        place = np.searchsorted(self.known, grams)
+        order = np.lexsort((at, at % WORDS, -self.weights[place]))
+        enough = np.searchsorted(np.cumsum(self.weights[place[order]]), (1 - self.similarity) * self.totals[item] + 1e-9, "right") + 1
+        return np.stack([place, at])[:, order[:enough]]
+
+    def _held(self, every: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, first word)`` wherever a text holds one of an item's windows and enough known n-grams around it."""
+        grams = shingle_hashes(every, WORDS)
+        at = np.flatnonzero(self.seen[grams & _LOW])
+        place = np.minimum(np.searchsorted(self.known, grams[at]), len(self.known) - 1)
+        same = self.known[place] == grams[at]
+        at, place = at[same], place[same]
+        worth = np.zeros(len(every) + 1)
+        worth[at + 1] = self.weights[place]
+        worth = np.cumsum(worth)
+        count = self.starts[place + 1] - self.starts[place]
+        entry = np.arange(count.sum()) + np.repeat(self.starts[place] - np.cumsum(count) + count, count)
+        at, items = np.repeat(at, count), self.owners[entry]
+        texts = np.searchsorted(ends, at, "right")
+        begins = np.maximum(np.concatenate([[0], ends])[texts], at - self.shifts[entry])
+        stops = np.minimum(ends[texts], begins + np.array(self.sizes)[items])
+        full = worth[stops] - worth[begins] >= self.similarity * self.totals[items] - 1e-6
+        yield from np.unique(np.stack([texts, items, begins], axis=1)[full], axis=0).tolist()
+
     def weigh(self, grams: np.ndarray) -> float:
         at = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
         return float(np.where(self.known[at] == grams, self.weights[at], self.other).sum())
@@ -121,12 +162,9 @@ class Items:
         both = self.weigh(np.intersect1d(mine, theirs, assume_unique=True))
         return both / (self.weigh(mine) + self.weigh(theirs) - both)
 
-    def find(self, texts: list[str | None]) -> list[tuple[int, int, float, int]]:
-        """``(text, item, similarity, first word)``, the best place of each item in each text that holds it."""
-        if not self.indexes:
-            return []
-        every, ends = hashed_words(texts)
-        most, best, tried = max(self.indexes), {}, set()
+    def _near_ends(self, every: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, first word)`` wherever a text has a window like one of an item's ends."""
+        most = max(self.indexes)
         for start in range(0, len(every), PIECE):
             piece = every[start:start + PIECE + most - 1]
             sums = prefix_sums(piece)
@@ -138,16 +176,23 @@ class Items:
                 windows, near = index.near(simhashes(piece, size, sums)[:PIECE])
                 some = held[windows + size - WORDS + 1] > held[windows]
                 for window, end in zip(windows[some], near[some], strict=True):
-                    at, item = int(start + window), int(items[end])
+                    at = int(start + window)
                     text = int(np.searchsorted(ends, at, "right"))
-                    first = int(ends[text - 1]) if text else 0
-                    begin = max(first, at - int(shifts[end]))
-                    if (text, item, begin) in tried:
-                        continue
-                    tried.add((text, item, begin))
-                    alike = self.compare(item, every[begin:min(int(ends[text]), begin + self.sizes[item])])
-                    if alike >= self.similarity and alike > best.get((text, item), (0.0, 0))[0]:
-                        best[text, item] = alike, begin - first
+                    yield text, int(items[end]), max(int(ends[text - 1]) if text else 0, at - int(shifts[end]))
+
+    def find(self, texts: list[str | None]) -> list[tuple[int, int, float, int]]:
+        """``(text, item, similarity, first word)``, the best place of each item in each text that holds it."""
+        if not self.indexes:
+            return []
+        every, ends = hashed_words(texts)
+        best, tried = {}, set()
+        for text, item, begin in chain(self._held(every, ends), self._near_ends(every, ends)):
+            if (text, item, begin) in tried:
+                continue
+            tried.add((text, item, begin))
+            alike = self.compare(item, every[begin:min(int(ends[text]), begin + self.sizes[item])])
+            if alike >= self.similarity and alike > best.get((text, item), (0.0, 0))[0]:
+                best[text, item] = alike, begin - (int(ends[text - 1]) if text else 0)
         return [(text, item, *found) for (text, item), found in best.items()]
 
 
