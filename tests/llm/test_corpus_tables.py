@@ -126,6 +126,22 @@ def test_forest_removes_false_positives(spark):
     assert secret_findings.secret_findings(docs, labels.limit(0)).where("not secret").count() == 0
 
 
+def test_short_and_broken_up_secrets_are_candidates(spark):
+    # credentials made up for this test
+    texts = {
+        "password=hunter2": ["hunter2"], "my password is correct!horse.battery$, ok": ["correct!horse.battery$"],
+        '{"password":"p@ss.w0rd!","api_key":"abcdefghijklmnop"}': ["p@ss.w0rd!", "abcdefghijklmnop"],
+        "see https://a.example/x?token=qwerty!uiop&key=zxcvbnm.": ["qwerty!uiop", "zxcvbnm"],
+        "the token Zebra-Crossing and 0123456789abcdef0123": ["Zebra-Crossing", "0123456789abcdef0123"],
+        "a keyboard with plain words": [], "token=" + "x!" * 50_000: ["x!" * 50_000],
+    }
+    docs = spark.createDataFrame([(k, text, "a") for k, text in enumerate(texts)], "doc_id long, text string, source string")
+    found = {k: [] for k in range(len(texts))}
+    for row in secret_findings.candidates(docs).collect():
+        found[row.doc_id].append(row.finding)
+    assert list(found.values()) == list(texts.values())
+
+
 def test_toxicity_on_held_out_rows(spark):
     draw = np.random.default_rng(1)
     # the harmful words are invented for this test

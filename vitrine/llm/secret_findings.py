@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by shape, false positives removed by a random forest.
 
 Anything long that mixes digits into one unbroken word may be a key or a
-password, but also an order number or a card number. A forest trained on
+password, but also an order number or a card number. So may any value that is
+assigned to a name or follows a word such as password. A forest trained on
 labelled findings tells them apart by their length, how their characters
 follow one another, how much of them is made of ordinary words, where the text
 comes from, and the words around them.
@@ -18,7 +19,19 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.tables import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}"
+_LONG = r"(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}"
+_ASSIGNS = r"(?:=>|:=|={1,3}|:)"
+_NAME = r"(?i:passw(?:or)?d|passphrase|passcode|pwd|secret|credential|token|key)s?"
+#: Where a value begins: after an assignment, or after a word that announces a secret.
+_FOLLOWS = (
+    r"(?<=[\s=:>\"'`])(?:(?<=[\w\"'\])]\s{0,2}" + _ASSIGNS + r"\s{0,2}[\"'`]?)"
+    r"|(?<=" + _NAME + r"[\"']?\s{1,2}(?:(?:is|was)\s{1,2})?[\"'`]?))(?![\s=:>\"'`]|//)")
+#: What comes after it without a space: the next parameter of an address, or the next long word of a list.
+_NEXT = r"[?&;,]\w{1,40}=|[,;|]" + _LONG
+#: A quoted value ends at its quote, any other at closing marks too.
+_QUOTED = "|".join(rf"(?<={quote})(?:(?!{_NEXT})[^\s{quote}]){{6,}}+" for quote in "\"'`")
+_ENDS = r"[\"'`.,;:)\]}>]{1,8}(?:\s|\z)|[\"'`][,;:)\]}>]|" + _NEXT
+CANDIDATE = rf"{_FOLLOWS}(?:{_QUOTED}|(?<![\"'`])(?:(?!{_ENDS})\S){{6,}}+)|(?<![A-Za-z0-9+/_-]){_LONG}"
 #: Characters before and after a candidate in which its neighbours are looked for.
 AROUND = 48
 #: Words that make up the dictionary: the commonest next to candidates.
@@ -32,7 +45,7 @@ WORDS = ("before", "after", "path")
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """``doc_id, path, finding, before, after`` for everything shaped like a secret, in every place.
+    """``doc_id, path, finding, before, after`` for everything that may be a secret, in every place.
 
     The text between the findings gives their neighbours. Null texts have none.
     """
