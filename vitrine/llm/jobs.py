@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.llm import decontamination, mixing, ngram_join, sharding, token_records, toxicity, url_filters
+from vitrine.llm import decontamination, lexical_search, mixing, ngram_join, sharding, token_records, toxicity, url_filters
 from vitrine.sources.tables import read_table
 
 #: Verdict, host and path of the hand-written URL rules.
@@ -56,3 +56,8 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     return mixing.mix_table(read_table(spark, data_dir, "documents"))
+
+
+def item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents most like each benchmark item by their words."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
