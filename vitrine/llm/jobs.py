@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.llm import decontamination, lexical_search, mixing, ngram_join, sharding, token_records, toxicity, url_filters
+from vitrine.llm import decontamination, lexical_search, mixing, ngram_join, outliers, sharding, token_records, toxicity, url_filters
 from vitrine.sources.tables import read_table
 
 #: Verdict, host and path of the hand-written URL rules.
@@ -58,6 +58,11 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_table(read_table(spark, data_dir, "documents"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document, and whether it is usual enough for its language and source to be kept."""
+    return outliers.judged_texts(read_table(spark, data_dir, "documents"))
+
+
 def item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents most like each benchmark item by their words."""
     return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
