@@ -3,6 +3,7 @@
 import hashlib
 import io
 import os
+import random
 import zlib
 
 import numpy as np
@@ -97,3 +98,18 @@ def test_template_language():
         with pytest.raises(TemplateError):
             compile_template(broken, filters)
     assert list(compile_template("{{ m.__class__ }}", filters)([])) == [("", False)]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_equals_the_tokenizer_on_any_text(tokenizer, name):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.path.dirname(tokenizer), name)
+    coder, own = token_records.Encoder(path), Tokenizer.from_file(path)
+    assert coder.by_word == (name == "word_bpe_49k.json")
+    draw = random.Random(8)
+    marks = [*"aB1,.'\n\t |-sS\u00e9\u0130\u0131\u00df\u03a3\u00b2\u0301\u0307\u00a0\u3000\u65e5\u0e01\u01c5", "'s", "ing", " the ", "<|endoftext|>", "\U0001f600"]
+    texts = ["\u0130.", "\u0130, x", "A\u0301.", "It's.", ""]
+    texts += ["".join(draw.choice(marks) if draw.random() < 0.9 else chr(draw.choice([draw.randrange(32, 0x250), draw.randrange(0x250, 0xD800)])) for _ in range(draw.randrange(1, 20))) for _ in range(20_000)]
+    wrong = [t for t, ids in zip(texts, coder.encode(texts), strict=True) if np.frombuffer(ids, coder.kind).tolist() != own.encode(t, add_special_tokens=False).ids]
+    assert not wrong, wrong[:5]

@@ -14,6 +14,7 @@ constant, which keeps checksums of data that hold checksums sound.
 
 from __future__ import annotations
 
+import json
 import struct
 import uuid
 import zlib
@@ -67,18 +68,31 @@ _HIDDEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte
 _LETTERS = {byte: 256 + place for place, byte in enumerate(_HIDDEN)}
 
 
+#: The splitting rule of tokenizers that can encode word by word.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _by_word(rules: dict) -> bool:
+    """Whether a tokenizer ignores case and keeps words apart from white space and from marks behind them."""
+    steps = lambda part, key: (part or {}).get(key) or [part or {}]
+    normal, split = steps(rules["normalizer"], "normalizers"), steps(rules["pre_tokenizer"], "pretokenizers")
+    return (
+        [step.get("type") for step in normal] == ["NFC", "Replace", "Lowercase"] and normal[1]["pattern"] == {"Regex": r"\s+"}
+        and [step.get("type") for step in split] == ["Split", "ByteLevel"] and split[0]["pattern"] == {"Regex": _WORDS}
+        and not split[1]["add_prefix_space"] and not split[1]["use_regex"] and not rules["model"].get("dropout"))
+
+
 def _plain(word: str) -> bool:
     """Whether normalising and splitting would leave a word as it is: small Latin letters only."""
     return word.isalpha() and word.islower() and (word.isascii() or word == word.lower() and max(word) < "\u0250")
 
 
 class Encoder(dict):
-    """Token ids of chunks of text, by a tokenizer whose tokens never cross white space.
+    """Token ids of texts.
 
-    It must also ignore case, keep letters and digits apart from a comma or
-    full stop behind them, and work on bytes. So each word is encoded once,
-    however it is written, and remembered. Words not seen for a while are
-    forgotten.
+    If the tokenizer ignores case and splits at white space, each word is
+    encoded once, however it is written, and remembered. Words not seen for a
+    while are forgotten. Other tokenizers encode whole texts.
     """
 
     def __init__(self, path: str):
@@ -86,6 +100,8 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            self.by_word = _by_word(json.load(file))
         self.model = self.tokenizer.model
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.codes = [token.to_bytes(int(self.kind[2:]), "little") for token in range(self.tokenizer.get_vocab_size())]
@@ -100,7 +116,8 @@ class Encoder(dict):
         ids = self.older.get(chunk)
         if ids is not None:
             pass
-        elif chunk[-1] in self.marks and chunk[-2:-1].isalnum():
+        elif chunk[-1] in self.marks and chunk[-2:-1].isalnum() and chunk[-2] < "\u0250" and chunk[-2] != "\u0130":
+            # in lower case, that last letter ends in a mark of its own
             ids = self[chunk[:-1]] + self.marks[chunk[-1]]
         elif _plain(chunk):  # the model alone gives the same ids
             letters = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(_LETTERS)
@@ -114,6 +131,8 @@ class Encoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed in ``kind``."""
+        if not self.by_word:
+            return [self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
         if len(self) > REMEMBERED:
             self.older = dict(self)
             self.clear()
@@ -138,8 +157,8 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
     Documents are in ascending order of id, null ids first, equal ids by text;
     ``part`` orders the files. Each text is followed by ``end_id``, a null or
     empty text is that id alone. A retried task writes a file of its own name,
-    and only files in the returned table count. ``tokenizer`` is a file that
-    every executor can read. An empty table gives no files.
+    and only files in the returned table count. ``tokenizer`` is any file of the
+    tokenizers library that every executor can read. An empty table gives no files.
     """
     spark = docs.sparkSession
     ship_package(spark)
