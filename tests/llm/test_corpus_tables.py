@@ -176,3 +176,36 @@ def test_nearest_examples_equal_brute_force():
             terms, values = index.unit(*vector)
             exact = np.sort(dense[:, terms] @ values)[::-1][:toxicity.NEIGHBOURS]
             assert np.allclose(index.nearest(terms, values)[1], exact[exact > 0])
+
+
+def test_a_copy_of_a_toxic_text_of_rare_words_is_found(spark):
+    draw = np.random.default_rng(7)
+    # the harmful words are invented for this test
+    texts = [" ".join(f"w{n}" for n in draw.integers(0, 400, 60)) for _ in range(400)]
+    texts = [f"{text} grubble snarfed" if k % 8 == 0 else text for k, text in enumerate(texts)]
+    rare = " ".join(f"r{n}x" for n in range(50))
+    held = {r.id for r in spark.range(1000, 1040).where(toxicity.is_held_out(F.col("id"))).collect()}
+    odd = min({*range(1000, 1040)} - held)
+    copies = {min(held): rare, max(held): rare.replace("r7x", "w1").replace("r9x", "w2")}
+    docs = spark.createDataFrame([*enumerate(texts), (odd, rare), *copies.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([*((k, int(k % 8 == 0)) for k in range(400)), (odd, 1)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.toxicity_scores(docs, labels).collect()}
+    assert all(got[k].predicted == 1 and got[k].neighbours == 1 for k in copies)
+    assert not any(got[k].predicted for k in range(400) if k % 8)
+
+
+def test_near_whole_texts_equal_brute_force():
+    draw = np.random.default_rng(4)
+    texts = [draw.zipf(1.3, 60).astype(np.uint64) % 5000 for _ in range(300)]
+    texts += [np.concatenate([t[:k], t[:60 - k]]) for t, k in zip(texts[:60], range(60), strict=True)]
+    index = toxicity.WholeTexts([np.unique(t, return_counts=True) for t in texts[:300]], np.zeros(300))
+    dense = np.zeros((len(texts), 5001))
+    for row, text in zip(dense, texts, strict=True):
+        terms, counts = np.unique(text, return_counts=True)
+        held = np.array([sum(t in other for other in texts[:300]) for t in terms])
+        row[terms.astype(int)] = (1 + np.log(counts)) * (np.log(301 / (1 + held)) + 1)
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    for text, row in zip(texts, dense, strict=True):
+        near, cosines = index.cosines(*np.unique(text, return_counts=True))
+        exact = dense[:300] @ row
+        assert near.tolist() == np.flatnonzero(exact >= toxicity.NEAR).tolist() and np.allclose(cosines, exact[near])

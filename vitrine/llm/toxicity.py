@@ -5,7 +5,9 @@ mark toxic examples. Its nearest examples by cosine come from an
 inverted index whose posting lists carry, per block of examples, the largest
 weight: blocks that cannot beat the neighbours found so far are never read, and
 the result is exact. Near neighbours vote with more weight, and the votes are
-calibrated on the examples themselves, each scored by the others.
+calibrated on the examples themselves, each scored by the others. A text
+without any such word is compared by all its words with the examples that have
+none either, so what is like a toxic text of rare words is found too.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ EXAMPLES, TERMS = 20_000, 4096
 PREFIXES = (4, 5, 6)
 NEIGHBOURS = 15
 BLOCK = 64
+#: The least cosine over all words at which an example without telling terms speaks for a text, and the weight of their usual share beside it.
+NEAR, PRIOR = 0.5, 2.0
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -134,6 +138,56 @@ class ExampleIndex:
         return float(np.interp(share, self.levels, self.shares)), neighbours
 
 
+class WholeTexts:
+    """Examples that no telling term describes, as TF-IDF vectors over all their words."""
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray):
+        self.toxic = toxic.astype(float)
+        sizes = [len(terms) for terms, _ in vectors]
+        owner = np.repeat(np.arange(len(vectors)), sizes)
+        self.terms, place, held = np.unique(np.concatenate([t for t, _ in vectors]), return_inverse=True, return_counts=True)
+        self.idf = np.log((1 + len(vectors)) / (1 + np.append(held, 0))) + 1  # the last is that of unknown words
+        value = (1 + np.log(np.concatenate([n for _, n in vectors]))) * self.idf[place]
+        value /= np.sqrt(np.bincount(owner, value**2, len(vectors)))[owner]
+        order = np.argsort(place, kind="stable")
+        self.owner, self.value, self.starts = owner[order], value[order], np.concatenate([[0], np.cumsum(held)])
+
+    def _sums(self, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+        spans = [slice(self.starts[p], self.starts[p + 1]) for p in places]
+        if not spans:
+            return np.zeros(len(self.toxic))
+        found = np.concatenate([value * self.value[span] for value, span in zip(values, spans, strict=True)])
+        return np.bincount(np.concatenate([self.owner[span] for span in spans]), found, len(self.toxic))
+
+    def cosines(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All examples whose cosine is at least ``NEAR``, and their cosines."""
+        place = np.searchsorted(self.terms, terms)
+        place[self.terms[np.minimum(place, len(self.terms) - 1)] != terms] = len(self.terms)
+        values = (1 + np.log(counts)) * self.idf[place]
+        values /= np.sqrt((values**2).sum())
+        order = np.argsort(-self.idf[place], kind="stable")
+        place, values = place[order], values[order]
+        # what shares only the commonest words, those of the rest, can't be near
+        rest = np.cumsum(values[::-1] ** 2)[::-1]
+        first = int((rest >= NEAR**2).sum())
+        known = place < len(self.terms)
+        rare = known[:first]
+        sums = self._sums(place[:first][rare], values[:first][rare])
+        if sums.max(initial=0) + np.sqrt(rest[first] if first < len(rest) else 0.0) < NEAR:
+            return np.zeros(0, np.int64), np.zeros(0)
+        sums += self._sums(place[first:][known[first:]], values[first:][known[first:]])
+        near = np.flatnonzero(sums >= NEAR)
+        return near, sums[near]
+
+    def score(self, text: np.ndarray, usual: float) -> tuple[float, int]:
+        """The smoothed share of toxic examples near a text's words, and how many are near."""
+        if not len(text):
+            return usual, 0
+        near, cosines = self.cosines(*np.unique(text, return_counts=True))
+        weights = 1 / (1.05 - np.minimum(1, cosines))
+        return float((weights @ self.toxic[near] + PRIOR * usual) / (weights.sum() + PRIOR)), len(near)
+
+
 def _rising(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best rising step function from votes to shares of toxic labels, each share smoothed."""
     order = np.argsort(votes, kind="stable")
@@ -168,8 +222,11 @@ def _chance(terms: DataFrame, share: float) -> float:
     return float(np.log(max(1, tries)))
 
 
-def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> tuple[TermVectors, ExampleIndex]:
-    """Terms, their document frequencies over all of ``docs``, and the example index.
+Model = tuple[TermVectors, ExampleIndex, WholeTexts | None]
+
+
+def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
+    """Terms with their document frequencies over all of ``docs``, the example index, and the examples without such terms.
 
     Labels count only for documents that are not held out; null labels are
     skipped, an id labelled twice gives two examples. At most ``EXAMPLES`` rows
@@ -224,18 +281,50 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = examples.mapInPandas(vectorise, "toxic int, terms array<long>, tf array<long>").collect()
     rows.sort(key=lambda row: (row["terms"], row["tf"], row["toxic"]))
     found = [(np.array(row["terms"], np.int64), np.array(row["tf"], np.int64)) for row in rows]
-    return vectors, ExampleIndex(found, np.array([row["toxic"] for row in rows], np.int64), idf)
+    index = ExampleIndex(found, np.array([row["toxic"] for row in rows], np.int64), idf)
+    return vectors, index, _whole_texts(examples, vectors) if any(row["toxic"] and not row["terms"] for row in rows) else None
+
+
+def _whole_texts(examples: DataFrame, vectors: TermVectors) -> WholeTexts | None:
+    """All examples without a telling term; without a toxic one among them there is nothing to compare with."""
+
+    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            untold = [k for k, (terms, _) in enumerate(vectors.counts(texts)) if not len(terms)]
+            found = [np.unique(part, return_counts=True) for part in _all_words([texts[k] for k in untold])]
+            yield pd.DataFrame({"toxic": batch["toxic"].iloc[untold].to_numpy(), "terms": [t.tobytes() for t, _ in found], "tf": [n.tobytes() for _, n in found]})
+
+    rows = [row for row in examples.mapInPandas(words, "toxic int, terms binary, tf binary").collect() if row["terms"]]
+    if not any(row["toxic"] for row in rows):
+        return None
+    rows.sort(key=lambda row: (row["terms"], row["tf"], row["toxic"]))
+    return WholeTexts([(np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["tf"], np.int64)) for row in rows], np.array([row["toxic"] for row in rows]))
+
+
+def _all_words(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The word hashes of each text."""
+    for first in range(0, len(texts), 200):
+        hashes, ends = hashed_words(texts[first:first + 200])
+        yield from np.split(hashes, ends[:-1])
 
 
-def toxicity(text: Column, model: tuple[TermVectors, ExampleIndex], docs: DataFrame) -> Column:
+def toxicity(text: Column, model: Model, docs: DataFrame) -> Column:
     """``score`` (0 to 1) and ``neighbours``, the number of examples that it rests on."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("score double, neighbours int")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vectors, index = shared.value
+        vectors, index, whole = shared.value
         for texts in batches:
-            yield pd.DataFrame([index.score(*vector) for vector in vectors.counts(texts.tolist())], columns=["score", "neighbours"])
+            texts = texts.tolist()
+            found = list(vectors.counts(texts))
+            scores = [index.score(*vector) for vector in found]
+            if whole:
+                untold = [k for k, (terms, _) in enumerate(found) if not len(terms)]
+                for k, words in zip(untold, _all_words([texts[k] for k in untold]), strict=True):
+                    scores[k] = whole.score(words, float(index.empty))
+            yield pd.DataFrame(scores, columns=["score", "neighbours"])
 
     return judge(text)
 
@@ -243,9 +332,9 @@ def toxicity(text: Column, model: tuple[TermVectors, ExampleIndex], docs: DataFr
 def toxicity_scores(docs: DataFrame, labels: DataFrame, reject: float = 0.7) -> DataFrame:
     """``doc_id, held_out, score, predicted, neighbours`` for every document.
 
-    ``predicted`` is 1 from a score of ``reject``. Texts without a telling term,
-    empty and null texts among them, get the share of toxic labels among such
-    examples. Without any label every score is one half.
+    ``predicted`` is 1 from a score of ``reject``. Texts without a telling term
+    or a near example, empty and null texts among them, get the share of toxic
+    labels among examples without such terms. Without any label every score is one half.
     """
     model = learn(docs, labels)
     verdict = toxicity(F.col("text"), model, docs)
