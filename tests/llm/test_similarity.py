@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, ngram_join
+from vitrine.llm import decontamination, ngram_join, tables
 from vitrine.llm.components import components
 from vitrine.llm.words import hashed_words, word_hashes
 
@@ -60,6 +61,25 @@ def test_first_of_class_keeps_one_row_and_all_columns(spark, rows):
     assert ngram_join.first_of_class(docs.limit(0)).count() == 0
 
 
+def test_clashing_column_names_do_not_matter(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    clashing = docs.select("*", *[F.lit("x").alias(c) for c in ("_id", "_hash", "stays", "spare_id", "word", "mask", "place", "text_hash")])
+    kept = ngram_join.first_of_class(clashing)
+    assert kept.columns == clashing.columns
+    assert sorted(map(str, kept.select(docs.columns).collect())) == sorted(map(str, ngram_join.first_of_class(docs).collect()))
+
+
+def test_key_filter_loses_no_key(spark, monkeypatch):
+    table, keys = spark.range(5000), spark.range(0, 5000, 7).select(F.col("id") * 3)
+    wanted = {k * 3 for k in range(0, 5000, 7)} & set(range(5000))
+    for bits in (1 << 25, 128):
+        monkeypatch.setattr(tables, "FILTER_BITS", bits)
+        without, maybe = ({r[0] for r in part.collect()} for part in tables.split_by_keys(table, F.col("id"), keys))
+        assert wanted <= maybe and not without & maybe and len(without) + len(maybe) == 5000
+        assert bits == 128 or len(maybe) < len(wanted) + 200
+    assert tables.split_by_keys(table, F.col("id"), keys.limit(0))[1].count() == 0
+
+
 def test_components_of_chain_star_and_loop(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(200, 200), (300, 301), (301, 300)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
@@ -101,8 +121,6 @@ def test_benchmark_items_are_found_where_they_are(spark):
     found = {(r.doc_id, r.item_id): r for r in decontamination.benchmark_matches(docs, benchmark).collect()}
     assert set(found) == {(10, 0), (11, 1), (12, 3)}
     assert found[10, 0].first_word == 120 and found[10, 0].similarity == pytest.approx(1)
-    from pyspark.sql import functions as F
-
     assert {r.doc_id for r in docs.where(decontamination.holds_benchmark(F.col("text"), benchmark)).collect()} == {10, 11, 12}
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 

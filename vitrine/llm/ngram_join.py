@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
-from vitrine.llm.tables import free_name, stored
+from vitrine.llm.tables import free_name, split_by_keys, stored
 from vitrine.llm.words import hashed_words, shingle_hashes
 from vitrine.session import ship_package
 
@@ -198,8 +198,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         banded.join(buckets, ["band", "hash"]).select("node", "band", "hash", "parts", F.pmod(F.xxhash64("node", F.lit(7)), "parts").cast("int").alias("part")),
         "members")
 
-    needed = members.select("node").distinct().join(nodes, "node").select("node", F.col("id"), F.col("text_hash").alias("hash"))
+    needed = stored(members.select("node").distinct().join(nodes, "node").select("node", F.col("id"), F.col("text_hash").alias("hash")), "needed")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # most texts are like no other: they stay where they are
+    texts = split_by_keys(texts, F.xxhash64("text"), needed.select("hash"))[1]
     packed = (
         texts.join(needed, (F.xxhash64("text") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id")))
         .select("node", "text").mapInPandas(_packed(words), "node long, packed binary"))
@@ -239,13 +241,17 @@ def first_of_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = similar_texts(docs, id_col, text_col)
     best = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     firsts = classes.groupBy("class_id").agg(F.min(best).alias("first"))
+    spare_id, spare_hash = free_name(docs, "spare_id"), free_name(docs, "spare_hash")
     spare = stored(
         classes.groupBy("class_id", "doc_id", "text_hash").agg(F.count("*").alias("rows")).join(firsts, "class_id")
         .withColumn("stays", F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & F.col("text_hash").eqNullSafe(F.col("first.text_hash")))
-        .where("not stays or rows > 1").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "stays"), "spare")
-    is_spare = F.col(id_col).eqNullSafe(F.col("_id")) & F.xxhash64(text_col).eqNullSafe(F.col("_hash"))
-    single = docs.join(spare, is_spare, "left_anti")
+        .where("not stays or rows > 1").select(F.col("doc_id").alias(spare_id), F.col("text_hash").alias(spare_hash), "stays"), "spare")
+    # documents without copies, the most of them, are not shuffled
+    alone, others = split_by_keys(docs, F.xxhash64(text_col), spare.select(spare_hash))
+    is_spare = F.col(id_col).eqNullSafe(F.col(spare_id)) & F.xxhash64(text_col).eqNullSafe(F.col(spare_hash))
+    single = others.join(spare.drop("stays"), is_spare, "left_anti")
     # the few rows that occur more than once are the only ones compared as wholes
-    repeated = docs.join(spare.where("stays"), is_spare, "left_semi")
+    repeated = others.join(spare.where("stays").drop("stays"), is_spare, "left_semi")
     hashed = free_name(docs, "text_hash")
-    return single.unionByName(repeated.withColumn(hashed, F.xxhash64(text_col)).dropDuplicates([id_col, hashed]).drop(hashed))
+    repeated = repeated.withColumn(hashed, F.xxhash64(text_col)).dropDuplicates([id_col, hashed]).drop(hashed)
+    return alone.unionByName(single).unionByName(repeated)
