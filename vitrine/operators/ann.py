@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.session import ship_package
+from vitrine.sources import files
 
 # Largest centroid set, in bytes of float64 coordinates, shipped to every task.
 MAX_CENTROID_BYTES = 256 << 20
@@ -36,6 +37,11 @@ def check_centroids(centroids: np.ndarray) -> None:
         raise ValueError(f"{size} bytes of centroids exceed the broadcast limit {MAX_CENTROID_BYTES}; use fewer cells")
 
 
+def _single(centers) -> np.ndarray:
+    """Centroids rounded to single precision, so that a table of floats holds exactly those that cells were assigned by."""
+    return np.stack(centers).astype(np.float32).astype(np.float64)
+
+
 def fit_centroids(vectors: DataFrame, vector_col: str = "embedding", n_cells: int | None = None,
                   seed: int = 42, max_iter: int = 10) -> np.ndarray:
     """Fit ``n_cells`` centroids (default: rounded sqrt of the row count) with MLlib k-means."""
@@ -46,7 +52,7 @@ def fit_centroids(vectors: DataFrame, vector_col: str = "embedding", n_cells: in
     if n_cells is None:
         n_cells = default_cells(feats.count())
     model = KMeans(k=n_cells, seed=seed, maxIter=max_iter, featuresCol="features").fit(feats)
-    centers = np.stack([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    centers = _single([np.asarray(c) for c in model.clusterCenters()])
     check_centroids(centers)
     return centers
 
@@ -161,3 +167,87 @@ def append_to_index(vectors: DataFrame, location: str, vector_col: str = "embedd
     assigned = assign_cells(vectors, centroids, vector_col)
     assigned.hint("rebalance", "cell").write.mode("append").partitionBy("cell").parquet(f"{location}/cells")
     return assigned
+
+
+# Distinct vectors of an overfull cell from which its parts are fitted.
+SPLIT_SAMPLE = 4096
+
+
+def _parts_kernel(limit: int, vector_col: str, seed: int = 42):
+    """The centroids of the parts of one overfull cell; one centroid if all its vectors are equal."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack([np.asarray(v, dtype=np.float64) for v in rows[vector_col]])
+        draw = np.random.default_rng(seed)
+        wanted = min(len(x), max(2, math.ceil(2 * int(rows["n"].iloc[0]) / limit)))
+        centers = x[draw.choice(len(x), wanted, replace=False)]
+        for _ in range(12):
+            own = ((x * x).sum(1)[:, None] + (centers * centers).sum(1)[None, :] - 2.0 * (x @ centers.T)).argmin(1)
+            centers = np.stack([x[own == c].mean(0) for c in np.unique(own)])
+        if len(centers) == 1 and len(x) > 1:  # one point and the one farthest from it always differ
+            centers = np.stack([x[0], x[((x - x[0]) ** 2).sum(1).argmax()]])
+        return pd.DataFrame({"cell": int(rows["cell"].iloc[0]), "part": range(len(centers)), "centroid": list(_single(list(centers)))})
+    return run
+
+
+def split_cells(spark: SparkSession, location: str, target: str, limit: int | None = None,
+                vector_col: str = "embedding") -> tuple[np.ndarray, DataFrame]:
+    """Copy the index at ``location`` to ``target`` with no cell above ``limit`` rows; returns its centroids and cells.
+
+    Overfull cells get several centroids in place of one, fitted on a sample of
+    their distinct vectors, until none is left; only a cell of equal vectors may
+    stay above the limit (twice the rounded square root of the row count, by
+    default). Rows of other cells are compared with the new centroids alone.
+    Searches read the old index until ``target`` is complete. A balanced index is
+    copied as it is.
+    """
+    ship_package(spark)
+    centroids, rows = load_index(spark, location)
+    columns = rows.columns
+    limit = limit or 2 * default_cells(rows.count())
+    solid: set[int] = set()
+    step = 0
+    while True:
+        sizes = {r["cell"]: r["count"] for r in rows.groupBy("cell").count().where(F.col("count") > limit).collect() if r["cell"] not in solid}
+        if not sizes:
+            break
+        full = F.col("cell").isin(list(sizes))
+        some = Window.partitionBy("cell").orderBy(F.xxhash64(vector_col))
+        n = F.element_at(F.create_map(*[F.lit(int(x)) for pair in sizes.items() for x in pair]), F.col("cell").cast("int"))
+        sample = (
+            rows.where(full).select(F.col("cell").cast("int").alias("cell"), vector_col).distinct()
+            .withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= SPLIT_SAMPLE).drop("rank").withColumn("n", n))
+        parts = sample.groupBy("cell").applyInPandas(_parts_kernel(limit, vector_col), "cell int, part int, centroid array<double>").collect()
+        several = {p["cell"] for p in parts if p["part"] > 0}
+        solid |= set(sizes) - several
+        changed = []
+        for part in sorted((p for p in parts if p["cell"] in several), key=lambda p: (p["cell"], p["part"])):
+            if part["part"]:
+                centroids = np.vstack([centroids, part["centroid"]])
+                changed.append(len(centroids) - 1)
+            else:
+                centroids[part["cell"]] = part["centroid"]
+                changed.append(part["cell"])
+        if not changed:
+            break
+        split = F.col("cell").isin(list(several))
+        again = assign_cells(rows.where(split).drop("cell", "cell_distance"), centroids, vector_col).select(*columns)
+        near = assign_cells(rows.where(~split).withColumnsRenamed({"cell": "own", "cell_distance": "away"}), centroids[changed], vector_col)
+        offered = F.get(F.array(*[F.lit(c) for c in changed]), F.col("cell"))
+        nearer = (F.col("cell_distance") < F.col("away")) | ((F.col("cell_distance") == F.col("away")) & (offered < F.col("own")))
+        kept = near.withColumns({"cell": F.when(nearer, offered).otherwise(F.col("own")).cast("int"),
+                                 "cell_distance": F.least("cell_distance", "away")}).select(*columns)
+        again.unionByName(kept).write.parquet(f"{target}/_step-{step}")
+        rows = spark.read.parquet(f"{target}/_step-{step}")
+        step += 1
+    centroid_table(spark, centroids).write.parquet(f"{target}/centroids")
+    rows.hint("rebalance", "cell").write.partitionBy("cell").parquet(f"{target}/cells")
+    for done in range(step):
+        files.delete_tree(spark, f"{target}/_step-{done}")
+    return load_index(spark, target)
+
+
+def cell_sizes(centroids: np.ndarray, cells: DataFrame) -> DataFrame:
+    """``cell, centroid, n_rows`` of an index, empty cells included."""
+    held = cells.groupBy(F.col("cell").cast("int").alias("cell")).agg(F.count("*").alias("n_rows"))
+    return centroid_table(cells.sparkSession, centroids).join(held, "cell", "left").select(
+        "cell", F.col("centroid").cast("array<float>").alias("centroid"), F.coalesce("n_rows", F.lit(0).cast("long")).alias("n_rows"))

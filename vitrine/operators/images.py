@@ -210,10 +210,14 @@ def _column(values: list, typ: pa.DataType) -> pa.Array:
     return pa.array(values, typ)
 
 
+#: Images whose pixels or tensors a task holds at once.
+SLICE = 128
+
+
 def _map_kernel(step, out_fields: list[tuple[str, pa.DataType]], param_cols: list[str]):
-    """Apply ``step(pixels, params) -> dict`` to every decoded row of each batch."""
+    """Apply ``step(pixels, params) -> dict`` to every decoded row, ``SLICE`` rows at a time."""
     def run(batches):
-        for batch in batches:
+        for batch in (whole.slice(start, SLICE) for whole in batches for start in range(0, whole.num_rows, SLICE)):
             cols = {name: batch.column(name).to_pylist() for name in batch.schema.names if name != "data"}
             datas = batch.column("data").to_pylist()
             outs = {name: [] for name, _ in out_fields}
@@ -374,10 +378,10 @@ def train_preprocess(decoded: DataFrame, seed: int, epoch: int, size: int = imag
 def _encode_kernel(make_encoder, size: int, batch_size: int, preprocess: bool):
     def run(batches):
         encode = make_encoder()
-        for batch in batches:
+        # a slice of tensors at a time: a whole Arrow batch of them would take gigabytes
+        for batch in (whole.slice(start, batch_size) for whole in batches for start in range(0, whole.num_rows, batch_size)):
             paths = batch.column("image_path").to_pylist()
             cats = batch.column("category_name").to_pylist()
-            feats = []
             if preprocess:
                 ws = batch.column("width").to_pylist()
                 hs = batch.column("height").to_pylist()
@@ -387,17 +391,14 @@ def _encode_kernel(make_encoder, size: int, batch_size: int, preprocess: bool):
             else:
                 tensors = [v.values.to_numpy(zero_copy_only=False).reshape(3, size, size)
                            for v in batch.column("tensor")]
-            for start in range(0, len(tensors), batch_size):
-                chunk = np.stack(tensors[start:start + batch_size]) if tensors[start:start + batch_size] else None
-                if chunk is not None:
-                    feats.extend(np.asarray(encode(chunk), dtype=np.float32))
+            feats = list(np.asarray(encode(np.stack(tensors)), dtype=np.float32))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(paths, pa.string()), pa.array(cats, pa.string()), float_lists(feats)],
                 names=["image_path", "category_name", "features"])
     return run
 
 
-def extract_features(images: DataFrame, make_encoder, size: int = imaging.IMAGE_SIZE, batch_size: int = 128) -> DataFrame:
+def extract_features(images: DataFrame, make_encoder, size: int = imaging.IMAGE_SIZE, batch_size: int = SLICE) -> DataFrame:
     """Run a frozen encoder over images in slices of ``batch_size``.
 
     ``images`` holds decoded rows (``data, width, height``: preprocessing is

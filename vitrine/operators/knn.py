@@ -1,12 +1,15 @@
 """Nearest-neighbour and radius search over vector tables.
 
-Two physical strategies, chosen by the size of the query side:
+Three physical strategies, chosen by the sizes of the two sides:
 
 * **Broadcast scan** -- a query set of bounded size (checked against
   ``MAX_BROADCAST_BYTES``) is shipped to every task once; each Arrow batch of
   candidates is one matrix product, and only the best few candidates per
   query leave the task. No candidate row is shuffled.
-* **Cell-indexed join** -- beyond that bound, candidates are laid out in cells
+* **Broadcast candidates** -- many queries against few candidates, as when
+  a few new vectors are offered to a whole store: the candidates travel, every
+  query is answered where it lies, and no query row is shuffled.
+* **Cell-indexed join** -- beyond these bounds, candidates are laid out in cells
   around centroids (``operators.ann``); each query lists the cells it must
   read, and (cell, block, query-chunk) groups are co-grouped so that every
   task holds at most one candidate block and one query chunk. Cells are split
@@ -214,6 +217,31 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _answer_kernel(bc, q: Side, k: int, radius, exclude: bool):
+    """Each query row's neighbours among the shipped candidates, a bounded slice of queries at a time."""
+    def run(batches):
+        shipped = bc.value
+        cm, ids, paths = shipped["matrix"], shipped["keys"], shipped["paths"]
+        for batch in batches:
+            for start in range(0, batch.num_rows if len(ids) else 0, CHUNK_QUERIES):
+                part = batch.slice(start, CHUNK_QUERIES)
+                qpaths = part.column(q.path).to_pylist() if exclude else None
+                mask = _exclusion_mask(paths, qpaths, shipped["hashes"]) if exclude else None
+                qi, ci, dist = _best_pairs(arrow_matrix(part.column(q.vector)), cm, k, None if mask is None else mask.T, radius)
+                keys = part.column(q.key).to_numpy().astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[qi], pa.int64()), pa.array(ids[ci], pa.int64()),
+                     pa.array([paths[j] if paths else None for j in ci], pa.string()), pa.array(dist, pa.float64())],
+                    schema=_RESULT_ARROW)
+    return run
+
+
+def _scan_queries(candidates_local, queries: DataFrame, q: Side, k: int, radius, exclude: bool) -> DataFrame:
+    bc = queries.sparkSession.sparkContext.broadcast(candidates_local)
+    cols = [q.key, q.vector] + ([q.path] if q.path else [])
+    return spread(queries.select(*cols)).mapInArrow(_answer_kernel(bc, q, k, radius, exclude), RESULT_SCHEMA)
+
+
 def _broadcast_scan(queries_local, candidates: DataFrame, c: Side, k: int, radius, exclude: bool) -> DataFrame:
     spark = candidates.sparkSession
     bc = spark.sparkContext.broadcast(queries_local)
@@ -351,8 +379,9 @@ def nearest(queries: DataFrame, q: Side, candidates: DataFrame, c: Side, k: int
     reads, per query, the ``nprobe`` nearest cells of ``centroids`` or, by
     default, the nearest cells until they hold ``candidate_budget`` rows
     (``APPROX_BUDGET_PER_K * k``) and at least the square root of the cell
-    count, so a few large cells cannot exhaust the budget alone. ``'exact'`` picks the broadcast scan when
-    the query side fits, else the indexed join.
+    count, so a few large cells cannot exhaust the budget alone. ``'exact'``
+    broadcasts the queries if they fit, else the candidates if those fit, else
+    uses the indexed join.
     """
     ship_package(candidates.sparkSession)
     if mode not in ("exact", "approximate"):
@@ -361,6 +390,9 @@ def nearest(queries: DataFrame, q: Side, candidates: DataFrame, c: Side, k: int
         local = _collect_queries(queries, q, max_broadcast_bytes)
         if local is not None:
             return top_k(_broadcast_scan(local, candidates, c, k, None, exclude_same_path), k)
+        local = _collect_queries(candidates, c, max_broadcast_bytes)
+        if local is not None:
+            return top_k(_scan_queries(local, queries, q, k, None, exclude_same_path), k)
     if centroids is None:
         from vitrine.operators import ann
         centroids = ann.fit_centroids(candidates, c.vector)
@@ -384,6 +416,9 @@ def within_radius(queries: DataFrame, q: Side, candidates: DataFrame, c: Side, r
     local = _collect_queries(queries, q, max_broadcast_bytes)
     if local is not None:
         return _broadcast_scan(local, candidates, c, 0, radius, exclude_same_path)
+    local = _collect_queries(candidates, c, max_broadcast_bytes)
+    if local is not None:
+        return _scan_queries(local, queries, q, 0, radius, exclude_same_path)
     if centroids is None:
         from vitrine.operators import ann
         centroids = ann.fit_centroids(candidates, c.vector)

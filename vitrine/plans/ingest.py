@@ -171,6 +171,11 @@ def manifest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_manifest(read_table(spark, data_dir, "image_manifest"), tables)[0]
 
 
+def image_url_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each image host answered over all recorded attempts, to plan the next fetch."""
+    return ing.url_health(read_table(spark, data_dir, "url_responses"))
+
+
 def relative_paths(listing: DataFrame, root: str) -> DataFrame:
     return listing.select("path", strip_root(F.col("path"), root).alias("image_path"))
 
@@ -212,6 +217,19 @@ def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------- results stated in SQL
 
+IMAGE_URL_HEALTH_SQL = r"""
+WITH hosts AS (
+  SELECT *, lower(regexp_replace(regexp_replace(regexp_extract(image_url, '^.*?://([^/?#]*)', 1, 's'), '^.*@', '', 's'), ':[0-9]+$', '')) AS host
+  FROM url_responses),
+outcomes AS (
+  SELECT *, CASE WHEN http_code = 200 THEN 'answered' WHEN http_code IS NULL AND error ILIKE '%timed out%' THEN 'timed_out'
+            ELSE 'failed' END AS outcome FROM hosts)
+SELECT host, count(DISTINCT image_url) AS urls, count(*) AS attempts, count(*) FILTER (outcome = 'answered') AS answered,
+       count(*) FILTER (outcome = 'failed') AS failed, count(*) FILTER (outcome = 'timed_out') AS timed_out,
+       count(DISTINCT image_url) - count(DISTINCT image_url) FILTER (outcome = 'answered') AS to_fetch
+FROM outcomes GROUP BY host
+"""
+
 _UNSAFE_SQL = ("(category_name IS NULL OR category_name = '' OR category_name = '..' OR contains(category_name, '/') "
                "OR image_id IS NULL OR image_id = '' OR image_id = '..' OR contains(image_id, '/'))")
 
