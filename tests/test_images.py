@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from vitrine.functions import codecs, imaging
+from vitrine.functions import imaging
 from vitrine.operators import images as img
 
 
@@ -52,7 +52,7 @@ def _png(pixels: np.ndarray, color: int, filt: int) -> bytes:
         return struct.pack(">I", len(body)) + tag + body + struct.pack(">I", zlib.crc32(tag + body) & 0xFFFFFFFF)
 
     header = struct.pack(">IIBBBBB", w, h, 8, color, 0, 0, 0)
-    return codecs.PNG_SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(bytes(raw))) + chunk(b"IEND", b"")
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(bytes(raw))) + chunk(b"IEND", b"")
 
 
 def _bmp(pixels: np.ndarray) -> bytes:
@@ -66,30 +66,96 @@ def _bmp(pixels: np.ndarray) -> bytes:
     return b"BM" + struct.pack("<IHHI", 14 + 40 + len(rows), 0, 0, 54) + header + rows
 
 
-@pytest.mark.parametrize("filt", [0, 1, 2, 3, 4])
-def test_png_rgb_every_filter(filt):
-    px = _image()
-    assert np.array_equal(codecs.decode_png(_png(px, 2, filt)), px)
+SCAN = "image_path string, category_name string, content binary"
 
 
-def test_png_grey_and_alpha():
-    px = _image()
+def test_lossless_files_keep_every_pixel(spark):
+    px = _image(key=11, w=5, h=3)
     grey = px[:, :, 0]
-    assert np.array_equal(codecs.decode_png(_png(grey, 0, 4)), np.repeat(grey[:, :, None], 3, 2))
     rgba = np.concatenate([px, np.full(px.shape[:2] + (1,), 9, np.uint8)], axis=2)
-    assert np.array_equal(codecs.decode_png(_png(rgba, 6, 1)), px)
-
-
-def test_bmp_and_format_from_bytes():
-    px = _image(key=11, w=5, h=3)
-    assert codecs.sniff(_bmp(px)) == "bmp"
-    assert np.array_equal(codecs.decode_lossless(_bmp(px)), px)
+    files = {f"rgb{f}": (_png(px, 2, f), px) for f in range(5)}
+    files |= {"grey": (_png(grey, 0, 4), np.repeat(grey[:, :, None], 3, 2)), "alpha": (_png(rgba, 6, 1), px), "bmp": (_bmp(px), px)}
+    out = img.decode_images(spark.createDataFrame([(name, "x", body) for name, (body, _) in files.items()], SCAN)).collect()
+    assert {r.image_path: (r.width, r.height, bytes(r.data)) for r in out} == {name: (5, 3, want.tobytes()) for name, (_, want) in files.items()}
 
 
-def test_corrupt_and_empty_are_rejected():
-    with pytest.raises(Exception):
-        codecs.decode_png(_png(_image(), 2, 0)[:40])
-    assert codecs.sniff(b"") == "empty"
+def _jpeg(spark, pixels):
+    """The JVM's own writer makes the file."""
+    jvm = spark.sparkContext._jvm
+    h, w = pixels.shape[:2]
+    image = jvm.java.awt.image.BufferedImage(w, h, 1)
+    for y in range(h):
+        for x in range(w):
+            image.setRGB(x, y, int(pixels[y, x, 0]) << 16 | int(pixels[y, x, 1]) << 8 | int(pixels[y, x, 2]))
+    out = jvm.java.io.ByteArrayOutputStream()
+    jvm.javax.imageio.ImageIO.write(image, "jpg", out)
+    return bytes(out.toByteArray())
+
+
+def test_photos_are_decoded_unless_cut_off(spark):
+    y, x = np.mgrid[0:16, 0:24]
+    smooth = np.stack([60 + 4 * x, 90 + 5 * y, np.full_like(x, 120)], axis=2).astype(np.uint8)
+    body = _jpeg(spark, smooth)
+    files = {"whole": body, "zeros": body + b"\0" * 500, "bytes": body + b"\x01" * 9, "cut": body[:-40], "cut zeros": body[:-40] + b"\0" * 500, "empty": b""}
+    out = {r.path: r for r in img.decode_photos(spark.createDataFrame(list(files.items()), "path string, content binary")).collect()}
+    assert {name for name, r in out.items() if r.ok} == {"whole", "zeros", "bytes"}
+    for name in ("whole", "zeros", "bytes"):
+        got = np.frombuffer(out[name].data, np.uint8).reshape(16, 24, 3).astype(int)
+        assert np.abs(got - smooth).max() <= 12 and np.abs(got - smooth).mean() < 3
+
+
+def test_folders_are_read_in_place(spark, tmp_path):
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "1.png").write_bytes(_png(_image(), 2, 4))
+    (tmp_path / "2.jpg").write_bytes(b"no image")
+    out = {r.origin.rpartition("/")[2]: r for r in img.read_pixels(spark, str(tmp_path)).collect()}
+    assert bytes(out["1.png"].data) == _image().tobytes() and not out["2.jpg"].ok
+
+
+def test_resize_matches_hand_worked_pixels():
+    row = np.repeat(np.array([[0, 100, 200, 40]], np.uint8)[:, :, None], 3, 2)
+    # halving takes each centre's neighbours at distances 1/2 and 3/2 of four pixels: weights 3/8, 3/8 and 1/8, cut at the edge
+    assert imaging.resize(row, 2, 1)[0, :, 0].tolist() == [round((3 * 0 + 3 * 100 + 200) / 7), round((100 + 3 * 200 + 3 * 40) / 7)]
+    # doubling takes three quarters of the nearer pixel and a quarter of the other
+    assert imaging.resize(row[:, :2], 4, 1)[0, :, 0].tolist() == [0, 25, 75, 100]
+
+
+def _augmented(spark, job, px):
+    table = spark.createDataFrame([(f"a/{k}.png", "a", px.shape[1], px.shape[0], px.tobytes(), True) for k in range(12)],
+                                  "image_path string, category_name string, width int, height int, data binary, ok boolean")
+    params = {r.image_path: r for r in img.with_augment_params(table, 1, 2).collect()}
+    return [(params[r.image_path], r) for r in job(table, 1, 2).collect()]
+
+
+def test_augmentations_match_pixels_worked_one_by_one(spark):
+    px = _image(w=9, h=7)
+    back = lambda r: np.frombuffer(r.data, np.uint8).reshape(px.shape)
+    flips = _augmented(spark, img.augment_flip, px)
+    assert all((back(r) == (px[:, ::-1] if p.flipped else px)).all() for p, r in flips) and len({p.flipped for p, _ in flips}) == 2
+
+    def moved(source):
+        """Each output pixel from the nearest input pixel of its source, else black."""
+        out = np.zeros_like(px)
+        for y in range(7):
+            for x in range(9):
+                sx, sy = source(x - 4, y - 3)
+                sx, sy = int(np.floor(sx + 4.5)), int(np.floor(sy + 3.5))
+                if 0 <= sx < 9 and 0 <= sy < 7:
+                    out[y, x] = px[sy, sx]
+        return out
+
+    for p, r in _augmented(spark, img.augment_rotate, px):
+        t = np.radians(p.angle)
+        assert (back(r) == moved(lambda x, y: (np.cos(t) * x + np.sin(t) * y, -np.sin(t) * x + np.cos(t) * y))).all()
+    for p, r in _augmented(spark, img.augment_affine, px):
+        dx, dy = round((2 * p.shift_u - 1) * 0.9), round((2 * p.shift_v - 1) * 0.7)
+        assert (back(r) == moved(lambda x, y: ((x - dx) / p.scale, (y - dy) / p.scale))).all()
+    for p, r in _augmented(spark, img.augment_color, px):
+        x = px / 255
+        for step in ("bc" if p.brightness_first else "cb"):
+            grey = (x @ [0.299, 0.587, 0.114]).mean()
+            x = np.clip(x * p.brightness if step == "b" else p.contrast * x + (1 - p.contrast) * grey, 0, 1)
+        assert np.allclose(np.array(r.pixels).reshape(px.shape), x, atol=1e-6)
 
 
 def test_resize_keeps_one_colour_and_normalises():

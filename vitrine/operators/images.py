@@ -2,9 +2,8 @@
 
 Every step runs per image inside ``mapInArrow`` tasks over Arrow batches, and
 any chain of steps is fused into one task so that pixel tensors never cross a
-shuffle. PNG and BMP are decoded exactly in NumPy; other formats (JPEG, GIF,
-TIFF) are decoded by the JVM's image readers through Spark's ``image`` data
-source. Random augmentation parameters are columns drawn from seeded hashes of
+shuffle. Files are decoded by Spark's ``image`` data source, which takes the
+format (JPEG, PNG, BMP, GIF, TIFF) from their bytes. Random augmentation parameters are columns drawn from seeded hashes of
 (seed, epoch, image_path), so a retried task produces the same pixels.
 """
 
@@ -12,11 +11,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.functions import codecs, imaging
+from vitrine.functions import imaging
 from vitrine.functions.rand import uniform, uniform_between
 from vitrine.operators.knn import spread
 from vitrine.session import fresh_folder, ship_package
@@ -30,41 +29,12 @@ DECODED_SCHEMA = T.StructType([
     T.StructField("data", T.BinaryType()),
     T.StructField("ok", T.BooleanType()),
 ])
-_JVM_FORMATS = ("jpeg", "gif", "tiff")
+#: Images whose pixels or tensors a task holds at once.
+SLICE = 128
 
 
 # ------------------------------------------------------------------ decode
 
-def _decode_kernel(batches):
-    for batch in batches:
-        paths = batch.column("image_path").to_pylist()
-        cats = batch.column("category_name").to_pylist()
-        contents = batch.column("content").to_pylist()
-        ws, hs, datas, oks, jvm = [], [], [], [], []
-        for content in contents:
-            kind = codecs.sniff(content)
-            w = h = d = None
-            ok = False
-            try:
-                if kind in ("png", "bmp"):
-                    px = codecs.decode_lossless(content)
-                    h, w = px.shape[:2]
-                    d = px.tobytes()
-                    ok = True
-            except Exception:
-                ok = False
-            ws.append(w)
-            hs.append(h)
-            datas.append(d)
-            oks.append(ok)
-            jvm.append(kind in _JVM_FORMATS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(cats, pa.string()), pa.array(ws, pa.int32()),
-             pa.array(hs, pa.int32()), pa.array(datas, pa.binary()), pa.array(oks, pa.bool_()),
-             pa.array(jvm, pa.bool_())],
-            names=["image_path", "category_name", "width", "height", "data", "ok", "_jvm"])
-
-
 def _stage_kernel(folder: str):
     def run(batches):
         system, root = file_system(folder)
@@ -82,59 +52,32 @@ def _stage_kernel(folder: str):
     return run
 
 
+def to_rgb(pixels: np.ndarray) -> np.ndarray:
+    """Rows of grey, BGR or BGRA pixels as RGB; an alpha channel is dropped, not blended."""
+    return np.ascontiguousarray(pixels[:, :, [0, 0, 0] if pixels.shape[2] == 1 else [2, 1, 0]])
+
+
 def _bgr_kernel(batches):
-    for batch in batches:
-        files = batch.column("file").to_pylist()
-        hs = batch.column("height").to_pylist()
-        ws = batch.column("width").to_pylist()
-        chans = batch.column("nChannels").to_pylist()
-        datas = batch.column("data").to_pylist()
-        out_w, out_h, out_d, oks = [], [], [], []
-        for h, w, c, d in zip(hs, ws, chans, datas):
-            if h is None or h <= 0 or w is None or w <= 0 or not d or c not in (1, 3, 4):
-                out_w.append(None)
-                out_h.append(None)
-                out_d.append(None)
-                oks.append(False)
-                continue
-            px = np.frombuffer(d, dtype=np.uint8).reshape(h, w, c)
-            if c >= 3:
-                px = px[:, :, [2, 1, 0]]
-            rgb = codecs.to_rgb(px)
-            out_w.append(w)
-            out_h.append(h)
-            out_d.append(rgb.tobytes())
-            oks.append(True)
+    for batch in (whole.slice(start, SLICE) for whole in batches for start in range(0, whole.num_rows, SLICE)):
+        out = []
+        for h, w, c, d in zip(*(batch.column(name).to_pylist() for name in ("height", "width", "nChannels", "data"))):
+            ok = bool(d) and (h or 0) > 0 and (w or 0) > 0 and c in (1, 3, 4)
+            out.append((w, h, to_rgb(np.frombuffer(d, dtype=np.uint8).reshape(h, w, c)).tobytes(), True) if ok else (None, None, None, False))
+        types = [pa.int32(), pa.int32(), pa.binary(), pa.bool_()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(files, pa.string()), pa.array(out_w, pa.int32()), pa.array(out_h, pa.int32()),
-             pa.array(out_d, pa.binary()), pa.array(oks, pa.bool_())],
-            names=["file", "width", "height", "data", "ok"])
+            [batch.column("origin"), *(pa.array(values, kind) for values, kind in zip(zip(*out), types))],
+            names=["origin", "width", "height", "data", "ok"])
 
 
-def _decode_with_jvm(scan: DataFrame, folder: str) -> DataFrame:
-    """Decode rows through Spark's ``image`` source: stage the bytes as files under
-    ``folder`` (names from a hash of the path), read them back, reorder BGR to RGB."""
-    spark = scan.sparkSession
-    keyed = scan.select("image_path", "category_name", "content",
-                        F.sha2(F.col("image_path"), 256).alias("_key"))
-    schema = T.StructType([T.StructField("file", T.StringType())])
-    staged = keyed.mapInArrow(_stage_kernel(folder), schema).count()
-    if staged == 0:
-        return spark.createDataFrame([], DECODED_SCHEMA)
-    images = spark.read.format("image").option("dropInvalid", False).load(folder)
-    flat = images.select(
-        F.element_at(F.split(F.col("image.origin"), "/"), -1).alias("file"),
-        F.col("image.height").alias("height"), F.col("image.width").alias("width"),
-        F.col("image.nChannels").alias("nChannels"), F.col("image.data").alias("data"))
-    out_schema = T.StructType([
-        T.StructField("file", T.StringType()), T.StructField("width", T.IntegerType()),
-        T.StructField("height", T.IntegerType()), T.StructField("data", T.BinaryType()),
-        T.StructField("ok", T.BooleanType())])
-    decoded = flat.mapInArrow(_bgr_kernel, out_schema)
-    named = keyed.select("image_path", "category_name", F.concat(F.col("_key"), F.lit(".img")).alias("file"))
-    joined = named.join(decoded, "file", "left")
-    return joined.select("image_path", "category_name", "width", "height", "data",
-                         F.coalesce(F.col("ok"), F.lit(False)).alias("ok"))
+def read_pixels(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode a folder of image files where it lies, sub-folders included: ``origin, width, height, data, ok``.
+
+    ``origin`` is the file's location. Files that no reader takes have ``ok`` false.
+    """
+    ship_package(spark)
+    images = spark.read.format("image").option("dropInvalid", False).option("recursiveFileLookup", True).load(folder)
+    return images.select("image.origin", "image.height", "image.width", "image.nChannels", "image.data").mapInArrow(
+        _bgr_kernel, "origin string, width int, height int, data binary, ok boolean")
 
 
 def format_of(content) -> F.Column:
@@ -151,37 +94,40 @@ def format_of(content) -> F.Column:
     )
 
 
-def _split_by_decoder(scan: DataFrame):
-    typed = scan.select("image_path", "category_name", "content", format_of(F.col("content")).alias("_fmt"))
-    jvm = typed.where(F.col("_fmt").isin(*_JVM_FORMATS)).drop("_fmt")
-    local = typed.where(~F.col("_fmt").isin(*_JVM_FORMATS)).drop("_fmt")
-    return local, jvm
-
-
 def decode_images(scan: DataFrame, staging: str | None = None) -> DataFrame:
     """Decode every scanned file (``image_path, category_name, content``) to RGB bytes.
 
     One row per input: ``width, height, data`` (height*width*3 bytes, row-major,
     R,G,B per pixel) and ``ok``; undecodable files keep ``ok`` false with null
-    pixels, so they can be reported. The format comes from the leading bytes.
+    pixels, so they can be reported. Contents are written as files, named by a
+    hash of the path, for the readers of ``read_pixels``; a folder that exists
+    on disk is better read there at once.
     """
     spark = scan.sparkSession
     ship_package(spark)
-    local, jvm = _split_by_decoder(spread(scan))
-    decoded = local.mapInArrow(
-        _decode_kernel, T.StructType(list(DECODED_SCHEMA.fields) + [T.StructField("_jvm", T.BooleanType())]))
     folder = staging or fresh_folder(spark, "decode-staging")
-    return decoded.drop("_jvm").unionByName(_decode_with_jvm(jvm, folder))
+    key = F.sha2(F.col("image_path"), 256)
+    filled = spread(scan).where(F.length("content") > 0).select("content", key.alias("_key"))
+    names = scan.select("image_path", "category_name", F.concat(key, F.lit(".img")).alias("file"))
+    if filled.mapInArrow(_stage_kernel(folder), "file string").count() == 0:
+        return names.select("image_path", "category_name", *[
+            F.lit(None).cast(f.dataType).alias(f.name) for f in DECODED_SCHEMA.fields[2:5]], F.lit(False).alias("ok"))
+    pixels = read_pixels(spark, folder).withColumn("file", F.substring_index("origin", "/", -1)).drop("origin")
+    return names.join(pixels, "file", "left").select(
+        "image_path", "category_name", "width", "height", "data", F.coalesce("ok", F.lit(False)).alias("ok"))
 
 
 def decode_photos(photos: DataFrame) -> DataFrame:
     """RGB pixels of a photo listing (``path, content``): ``path, width, height, data, ok``.
 
     A JPEG file without an end mark was cut off, and its readers would fill the
-    rest with grey: such files are reported as broken, like unreadable ones.
+    rest with grey: such files are reported as broken, like unreadable ones. The
+    mark may be followed by any number of zeros or a few other bytes.
     """
     content = F.col("content")
-    cut = (format_of(content) == "jpeg") & ~F.hex(F.substring(content, -64, 64)).rlike("^(?:..)*FFD9")
+    filled = F.rtrim(F.hex(content), F.lit("0"))
+    ended = (filled.endswith("FFD9") & (F.length(filled) % 2 == 0)) | F.hex(F.substring(content, -64, 64)).rlike("^(?:..)*FFD9")
+    cut = (format_of(content) == "jpeg") & ~ended
     rows = photos.select(F.col("path").alias("image_path"), F.lit("").alias("category_name"),
                          F.when(~cut, content).alias("content"))
     return decode_images(rows).select(F.col("image_path").alias("path"), "width", "height", "data", "ok")
@@ -210,10 +156,6 @@ def _column(values: list, typ: pa.DataType) -> pa.Array:
     return pa.array(values, typ)
 
 
-#: Images whose pixels or tensors a task holds at once.
-SLICE = 128
-
-
 def _map_kernel(step, out_fields: list[tuple[str, pa.DataType]], param_cols: list[str]):
     """Apply ``step(pixels, params) -> dict`` to every decoded row, ``SLICE`` rows at a time."""
     def run(batches):
