@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators import ann, knn
-from vitrine.plans import catalogue, images, listings, search
+from vitrine.plans import catalogue, images, ingest, listings, scoring, search
 from vitrine.plans import store as store_jobs
 from vitrine.sources import store as st
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import TableStore, read_table
+from vitrine.streaming.sinks import CurrentTable
 
 SIDE = knn.Side("id", "embedding", "image_path")
 
@@ -135,3 +136,40 @@ def test_encoders_share_a_store_but_no_search(spark, tmp_path):
             order = np.argsort(((x[name].astype(float) - x[name][q]) ** 2).sum(1))[:5]
             assert [got[q, name, rank] for rank in range(1, 6)] == [f"c{i % 3}/{i}.jpg" for i in order]
     assert len(got) == 30
+
+
+def test_upserts_rewrite_only_the_parts_they_touch(spark, tmp_path):
+    pick = lambda rows: rows.groupBy("name").agg(F.max("n").alias("n")).select("name", "n")
+    table = lambda parts=8: CurrentTable(spark, str(tmp_path), "name string, n long", "name", pick, parts)
+    rows = lambda pairs: spark.createDataFrame(pairs, "name string, n long")
+    stream = table()
+    stream.upsert(rows([(f"k{k}", k) for k in range(40)]), 0)
+    first = {r.part: r.folder for r in stream._folders()}
+    stream.upsert(rows([("k3", 99), ("k4", 1)]), 1)
+    second = {r.part: r.folder for r in stream._folders()}
+    assert first.keys() == second.keys() and 1 <= sum(first[p] != second[p] for p in first) <= 2
+    # another run with another setting goes on with the table as it is; a replayed batch adds nothing
+    again = table(parts=3)
+    again.upsert(rows([("k3", 1000)]), 1)
+    again.upsert(rows([("new", 5), ("k5", 7)]), 2)
+    want = {f"k{k}": k for k in range(40)} | {"k3": 99, "k5": 7, "new": 5}
+    assert sorted(map(tuple, table().read().collect())) == sorted(want.items())
+
+
+def test_each_validation_is_the_next_epoch_of_its_run(spark, tmp_path):
+    tables = TableStore(spark, root=str(tmp_path))
+    metrics = lambda *runs: spark.createDataFrame([(r, 5, 0.5, 0.9) for r in runs], "run_id string, n_rows long, val_loss double, val_accuracy double")
+    scoring.log_validation(metrics("a", "b"), tables)
+    scoring.log_validation(metrics("a"), tables)
+    history = scoring.log_validation(metrics("a", "b", "c"), tables)
+    assert sorted((r.run_id, r.epoch) for r in history.collect()) == [("a", 0), ("a", 1), ("a", 2), ("b", 0), ("b", 1), ("c", 0)]
+
+
+def test_only_rows_that_pass_the_check_are_fetched(spark, tmp_path):
+    rows = [("a", "1", "u1"), ("a", "2", None), (None, "3", "u3"), ("b", "4", "u4"), ("b", "4", "u5"), ("../x", "6", "u6"), ("a", "1", "u1")]
+    manifest = spark.createDataFrame(rows, "category_name string, image_id string, image_url string")
+    answers = spark.createDataFrame([(f"u{k}", 200, None, b"x") for k in range(1, 7)], "image_url string, http_code int, error string, body binary")
+    bad, log = ingest.checked_ingest(spark, manifest, answers, f"{tmp_path}/images", TableStore(spark, root=f"{tmp_path}/tables"))
+    assert {r.image_url for r in bad.collect()} == {None, "u3", "u4", "u5", "u6"}
+    assert [(r.image_url, r.status) for r in log.collect()] == [("u1", "success")] * 2
+    assert [p.name for p in (tmp_path / "images").glob("*/*.jpg")] == ["1.jpg"]

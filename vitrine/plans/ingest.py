@@ -165,10 +165,19 @@ def quarantine_manifest(manifest: DataFrame, tables: TableStore) -> tuple[DataFr
     return bad, rows.join(bad.select(*ing.MANIFEST_COLUMNS).distinct(), cond, "left_anti")
 
 
+def checked_ingest(spark: SparkSession, manifest: DataFrame, answers: DataFrame | None, image_root: str,
+                   tables: TableStore, make_transport=None) -> tuple[DataFrame, DataFrame]:
+    """Put failing manifest rows aside and ingest the others; returns the failing rows and the download log."""
+    bad, good = quarantine_manifest(manifest, tables)
+    return bad, run_ingest(spark, good, answers, image_root, tables, make_transport)
+
+
 def manifest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest rows that cannot be fetched or filed, with the reason (also written to a quarantine table)."""
-    tables = TableStore(spark, root=f"{fresh_folder(spark, 'manifest-check')}/tables")
-    return quarantine_manifest(read_table(spark, data_dir, "image_manifest"), tables)[0]
+    """Manifest rows that cannot be fetched or filed, with the reason; only the others are fetched (by replaying the first attempt)."""
+    run_dir = fresh_folder(spark, "checked-ingest")
+    answers = ing.recorded_responses(read_table(spark, data_dir, "url_responses"), attempt=1)
+    return checked_ingest(spark, read_table(spark, data_dir, "image_manifest"), answers, f"{run_dir}/images",
+                          TableStore(spark, root=f"{run_dir}/tables"))[0]
 
 
 def image_url_health(spark: SparkSession, data_dir: str) -> DataFrame:

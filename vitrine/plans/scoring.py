@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import scores as S
 from vitrine.operators import samples as smp
 from vitrine.operators import scoring as sc
-from vitrine.session import fresh_folder
+from vitrine.session import workspace
 from vitrine.sources.tables import TableStore, read_table
 
 
@@ -63,14 +63,19 @@ def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation loss (weighted asymmetric) and accuracy per scoring run, also logged to a history table."""
     metrics = _run_metrics(spark, data_dir).select(
         "run_id", "n_rows", F.col("weighted_asl").alias("val_loss"), F.col("accuracy").alias("val_accuracy"))
-    log_validation(metrics, TableStore(spark, root=f"{fresh_folder(spark, 'validation')}/tables"))
+    log_validation(metrics, TableStore(spark, root=f"{workspace(spark)}/tables"))
     return metrics
 
 
-def log_validation(metrics: DataFrame, tables: TableStore, epoch: int = 0) -> DataFrame:
-    """Append one row per run for ``epoch`` to table ``train_history``; returns the whole table."""
+def log_validation(metrics: DataFrame, tables: TableStore) -> DataFrame:
+    """Append one row per run to the table ``train_history``, as the epoch after the run's last; returns the whole table."""
+    last = tables.load("train_history") if tables.exists("train_history") else None
+    epoch = F.lit(0)
+    if last is not None:
+        metrics = metrics.join(last.groupBy("run_id").agg(F.max("epoch").alias("last_epoch")), "run_id", "left")
+        epoch = F.coalesce(F.col("last_epoch") + 1, F.lit(0))
     return tables.save(metrics.select(
-        "run_id", F.lit(epoch).alias("epoch"), F.lit(None).cast("double").alias("train_loss"), "val_loss",
+        "run_id", epoch.alias("epoch"), F.lit(None).cast("double").alias("train_loss"), "val_loss",
         "val_accuracy", F.current_timestamp().alias("logged_at")), "train_history", mode="append")
 
 

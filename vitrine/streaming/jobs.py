@@ -2,11 +2,11 @@
 
 Every job reads its table as a stream of new rows, keeps its progress in a
 checkpoint folder (so a restart resumes where it stopped) and writes through
-``foreachBatch`` into a ``BatchLog`` (so a replayed micro-batch replaces
-itself instead of adding rows twice). Results that depend on rows arriving
-later -- the current vector per path, a run's early-stopping state, whether a
-target succeeded on any row -- are resolved when the log is read
-(merge-on-read), so late and out-of-order rows are always accounted for.
+``foreachBatch`` into a ``BatchLog`` or a ``CurrentTable`` (so a replayed
+micro-batch adds nothing twice). The table of current vectors is merged with
+each batch. Other results that depend on rows arriving later -- a run's
+early-stopping state, whether a target succeeded on any row -- are resolved
+when the log is read, so late and out-of-order rows are always accounted for.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from vitrine.operators import knn
 from vitrine.operators import samples as smp
 from vitrine.session import fresh_folder, ship_package
 from vitrine.sources.tables import read_table, table_path
-from vitrine.streaming.sinks import BatchLog, latest_by_batch
+from vitrine.streaming.sinks import BatchLog, CurrentTable, latest_by_batch
 
 PATIENCE = 5
 
@@ -78,16 +78,12 @@ def download_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 STORE_SCHEMA = "id long, image_path string, embedding array<float>, created_at timestamp"
 
 
-def stream_current_vectors(stream: DataFrame, state_dir: str) -> DataFrame:
-    """Keep the current (latest valid) vector per path as store rows arrive in any order."""
-    spark = stream.sparkSession
-    log = BatchLog(spark, f"{state_dir}/current", STORE_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.commit(smp.latest_per_path(batch.select("id", "image_path", "embedding", "created_at")), batch_id)
-
-    run_to_end(stream, handle, f"{state_dir}/checkpoint")
-    return smp.latest_per_path(log.read().drop("batch")).select("id", "image_path", "embedding", "created_at")
+def stream_current_vectors(stream: DataFrame, state_dir: str, parts: int = 64) -> DataFrame:
+    """Keep a table of the current (latest valid) vector per path as store rows arrive in any order."""
+    latest = lambda rows: smp.latest_per_path(rows).select("id", "image_path", "embedding", "created_at")
+    table = CurrentTable(stream.sparkSession, f"{state_dir}/current", STORE_SCHEMA, "image_path", latest, parts)
+    run_to_end(stream, lambda batch, batch_id: table.upsert(latest(batch), batch_id), f"{state_dir}/checkpoint")
+    return table.read()
 
 
 def embedding_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
