@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.operators import ann, knn
-from vitrine.plans import catalogue, images, ingest, listings, scoring, search
+from vitrine.operators import ann, compaction, knn, training
+from vitrine.plans import catalogue, images, ingest, listings, refresh, scoring, search
 from vitrine.plans import store as store_jobs
+from vitrine.sources import files
 from vitrine.sources import store as st
 from vitrine.sources.tables import TableStore, read_table
 from vitrine.streaming.sinks import CurrentTable
@@ -173,3 +174,45 @@ def test_only_rows_that_pass_the_check_are_fetched(spark, tmp_path):
     assert {r.image_url for r in bad.collect()} == {None, "u3", "u4", "u5", "u6"}
     assert [(r.image_url, r.status) for r in log.collect()] == [("u1", "success")] * 2
     assert [p.name for p in (tmp_path / "images").glob("*/*.jpg")] == ["1.jpg"]
+
+
+@pytest.mark.parametrize("file_bytes", [1 << 20, 9_000])
+def test_compaction_merges_small_files_and_keeps_rows_and_cells(spark, tmp_path, file_bytes):
+    rng = np.random.default_rng(9)
+    rows = _vectors(spark, np.concatenate([rng.normal(size=(200, 32)), np.full((1, 32), np.nan)])).withColumn("created_at", F.lit("2025-01-01").cast("timestamp"))
+    store, index = st.VectorStore(spark, f"{tmp_path}/store", 32), f"{tmp_path}/index"
+    for k in range(4):
+        part = rows.where(F.col("id") % 4 == k)
+        store.add_rows(part.repartition(3), f"b{k}")
+        search.keep_index(part.where("id < 200"), index, n_cells=3)
+    merged = compaction.compact_store(store, f"{tmp_path}/store2", file_bytes)
+    moved = compaction.compact_index(spark, index, f"{tmp_path}/index2", file_bytes)
+    small = lambda folder: [f for f, size in files.file_sizes(spark, folder).items() if size < file_bytes / 2]
+    assert len(small(store.root)) == 12 and len(small(merged.root)) <= 1
+    assert all(len(small(f)) <= 1 for f in files.list_folders(spark, f"{moved}/cells"))
+    cells = lambda folder: dict(ann.load_index(spark, folder)[1].select("id", "cell").collect())
+    assert cells(moved) == cells(index) and len(cells(moved)) == 200 and store.load().count() == merged.load().count() == 201
+    assert compaction.compact_store(merged, f"{tmp_path}/store3", file_bytes) is merged
+    assert compaction.compact_index(spark, moved, f"{tmp_path}/index3", file_bytes) == moved
+    with pytest.raises(ValueError):
+        compaction.check_same_rows(rows, rows.withColumn("embedding", F.reverse("embedding")))
+
+
+def test_gradient_sums_reach_the_driver_in_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(training, "TREE_FAN_IN", 3)
+    rows = spark.range(0, 1000, 1, 20).select(F.array(F.col("id").cast("double")).alias("x"))
+
+    def kernel(batch, sums):
+        sums["total"] += training.features_of(batch, "x").sum(axis=0)
+
+    assert training.partition_sums(rows, kernel, {"total": (1,)})["total"].tolist() == [499500.0]
+
+
+def test_refresh_embeds_listed_images_without_a_vector(spark, sf0001, tmp_path):
+    store = st.VectorStore(spark, f"{tmp_path}/store")
+    listing = read_table(spark, sf0001, "image_files")
+    nothing = read_table(spark, sf0001, "image_manifest").limit(0)
+    answers = spark.createDataFrame([], "image_url string, http_code int, error string, body binary")
+    refresh.run_refresh(spark, nothing, answers, listing, images.CATALOG_IMAGE_ROOT, str(tmp_path), store)
+    decoded = {r.image_path for r in images.decoded(spark, sf0001).where("ok").collect()}
+    assert decoded and {r.image_path for r in store.load().collect()} == decoded

@@ -50,6 +50,18 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile()]
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Bytes of every data file under ``folder``, sub-folders included, without hidden ones."""
+    fs, p = _fs(spark, folder)
+    found, listed = {}, fs.listFiles(p, True)
+    while listed.hasNext():
+        status = listed.next()
+        path = str(status.getPath().toString())
+        if not any(part[:1] in "._" for part in path[len(str(fs.makeQualified(p).toString())):].split("/") if part):
+            found[path] = int(status.getLen())
+    return found
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
