@@ -90,24 +90,29 @@ def test_components_of_chain_star_and_loop(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_simhash_windows_equal_plain_counting():
-    hashes = word_hashes(_sentences(1, 300)[0])
-    from vitrine.llm.words import mixed
-
-    bits = np.unpackbits(mixed(hashes).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").reshape(-1, 8, 8)
-    for size in (5, 40, 160):
-        got = decontamination.simhashes(hashes, size)
-        for at in (0, 7, len(hashes) - size):
-            votes = bits[at:at + size].sum(axis=0) > size // 2
-            assert sum(int(votes[b, k]) << (8 * k + b) for b in range(8) for k in range(8)) == int(got[at])
-
-
 def test_hamming_index_finds_all_within_radius():
     draw = np.random.default_rng(3)
     prints = draw.integers(0, 2**63, 50, np.uint64)
-    queries = np.array([int(p) ^ sum(1 << int(b) for b in draw.choice(64, n, replace=False)) for p in prints for n in (0, 4, 8, 9)], np.uint64)
+    queries = np.array([int(p) ^ sum(1 << int(b) for b in draw.choice(64, n, replace=False)) for p in prints for n in (0, 4, 15, 16, 17)], np.uint64)
     found = {(int(q), int(s)) for q, s in zip(*decontamination.HammingIndex(prints).near(queries), strict=True)}
-    assert found == {(q, s) for q, a in enumerate(queries) for s, b in enumerate(prints) if int(a ^ b).bit_count() <= 8}
+    assert found == {(q, s) for q, a in enumerate(queries) for s, b in enumerate(prints) if int(a ^ b).bit_count() <= 16}
+
+
+def test_fingerprints_alone_find_most_that_the_exact_windows_find(monkeypatch):
+    draw = random.Random(12)
+    items, prose = [t.split() for n in (20, 45, 200, 900) for t in _sentences(25, n, n)], _sentences(100, 60, 13)
+    texts = []
+    for item, around in zip(items, prose, strict=True):
+        cut = len(item) // 40
+        kept = item[cut:len(item) - cut]
+        for _ in range(len(item) // 200):
+            kept[draw.randrange(len(kept))] = "other"
+        texts.append(f"{around} {' '.join(kept)} {around}")
+    index = decontamination.Items(list(range(100)), [" ".join(item) for item in items])
+    both = {found[:2] for found in index.find(texts)}
+    monkeypatch.setattr(decontamination.Items, "_held", lambda *_: iter(()))
+    alone = {found[:2] for found in index.find(texts)}
+    assert len(both) > 90 and alone <= both and len(alone) >= 0.95 * len(both)
 
 
 def test_benchmark_items_are_found_where_they_are(spark):

@@ -1,11 +1,12 @@
 """Finding benchmark items in documents.
 
-Both ends of an item, and every window of the same size in a document, get a
-64-bit SimHash of their words. An index of fingerprint blocks returns all
-item ends within a fixed Hamming radius of a window: of three blocks, one
-differs in at most a third of the radius. Where both ends are cut or changed,
-short windows from all over the item lead to it: they weigh so much together
-that a text as similar as asked for must hold one of them unchanged. Each
+Items, and windows of an item's size in the documents, get a 64-bit SimHash of
+their words. Only windows that hold enough n-grams of any items can be like
+one, so few have to be fingerprinted. An index of fingerprint blocks returns
+all items within a fixed Hamming radius of a window: of four blocks, one
+differs in at most a quarter of the radius. Where a similar text still lies
+beyond the radius, short windows from all over the item lead to it: they weigh
+so much together that such a text must hold one of them unchanged. Each
 candidate is then compared with the item as a whole, by the weighted Jaccard
 similarity of word n-grams, in which n-grams that few items hold weigh more.
 """
@@ -27,68 +28,54 @@ from vitrine.session import ship_package
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Sizes of the windows at an item's ends; an item uses the largest that it fills.
-WINDOWS = (5, 10, 20, 40, 80, 160)
-#: Bits that two fingerprints may differ in, and the widths of the three blocks.
-RADIUS = 8
-BLOCKS = (22, 21, 21)
-#: Words fingerprinted at a time.
-PIECE = 1 << 15
+#: Bits that two fingerprints may differ in, and the number of their blocks of 16 bits.
+RADIUS, BLOCKS = 16, 4
 #: Characters of benchmark text in one index; a larger benchmark is searched in several passes.
 INDEX_CHARACTERS = 20_000_000
 
-_SPREAD = np.array([sum((byte >> k & 1) << 8 * k for k in range(8)) for byte in range(256)], np.uint64)
-_ONES = np.uint64(0x0101010101010101)
 _LOW = np.uint64((1 << 22) - 1)
+#: All changes of a block by at most its share of the radius.
+_FLIPS = np.array([sum(1 << bit for bit in some) for n in range(RADIUS // BLOCKS + 1) for some in combinations(range(16), n)], np.uint16)
 
 
-def simhashes(hashes: np.ndarray, size: int, sums: np.ndarray | None = None) -> np.ndarray:
-    """The SimHash of every window of ``size`` words.
-
-    Eight bits are counted in the eight bytes of one number. Sums over a prefix
-    overflow from byte to byte, but the difference of two does not.
-    """
-    sums = prefix_sums(hashes) if sums is None else sums
-    counts = sums[size:] - sums[:-size]
-    over = (counts + _ONES * np.uint64(127 - size // 2)) >> np.uint64(7) & _ONES
-    return np.bitwise_or.reduce(over << np.arange(8, dtype=np.uint64), axis=1)
-
-
-def prefix_sums(hashes: np.ndarray) -> np.ndarray:
-    bits = _SPREAD[mixed(hashes).view(np.uint8).reshape(-1, 8)]
-    return np.concatenate([np.zeros((1, 8), np.uint64), np.cumsum(bits, axis=0, dtype=np.uint64)])
+def simhash(hashes: np.ndarray) -> int:
+    """For each of 64 bits, what most of the words' hashes have there."""
+    bits = np.unpackbits(mixed(hashes).view(np.uint8).reshape(-1, 8), axis=1)
+    return int(np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)).view(np.uint64)[0])
 
 
 class HammingIndex:
-    """All stored fingerprints within ``RADIUS`` bits of a query."""
+    """All stored fingerprints within ``RADIUS`` bits of a query.
+
+    It takes about 50 bytes a fingerprint: the changes that the radius allows are
+    made to the queries, which are few.
+    """
 
     def __init__(self, prints: np.ndarray):
-        self.prints, self.blocks = prints, []
-        shift = 0
-        for width in BLOCKS:
-            values = (prints >> np.uint64(shift) & np.uint64((1 << width) - 1)).astype(np.int64)
-            flips = [sum(1 << b for b in some) for n in range(RADIUS // len(BLOCKS) + 1) for some in combinations(range(width), n)]
-            keys = (values[:, None] ^ np.array(flips)).ravel()
-            owner = np.repeat(np.arange(len(prints)), len(flips))
-            order = np.argsort(keys, kind="stable")
-            known = np.zeros(1 << width, bool)
-            known[keys] = True
-            self.blocks.append((np.uint64(shift), np.uint64((1 << width) - 1), known, keys[order], owner[order]))
-            shift += width
+        self.prints = prints
+        values = prints.view(np.uint16).reshape(-1, BLOCKS)
+        self.orders = [np.argsort(values[:, k], kind="stable") for k in range(BLOCKS)]
+        self.sorted = [values[order, k] for k, order in enumerate(self.orders)]
+        self.held = np.zeros((BLOCKS, 1 << 16), bool)
+        for held, mine in zip(self.held, values.T, strict=True):
+            held[mine] = True
 
     def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and fingerprint positions; a pair may come up to three times."""
-        found = []
-        for shift, mask, known, keys, owner in self.blocks:
-            values = (queries >> shift & mask).astype(np.int64)
-            at = np.flatnonzero(known[values])
-            low, high = np.searchsorted(keys, values[at]), np.searchsorted(keys, values[at], "right")
-            query = np.repeat(at, high - low)
-            entry = np.arange(len(query)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
-            stored = owner[entry]
-            close = np.bitwise_count(queries[query] ^ self.prints[stored]) <= RADIUS
-            found.append((query[close], stored[close]))
-        return np.concatenate([q for q, _ in found]), np.concatenate([s for _, s in found])
+        """Pairs of query and fingerprint positions; a pair may come up to four times."""
+        pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for start in range(0, len(queries), 1000):
+            part = queries[start:start + 1000]
+            for block, order, values, held in zip(part.view(np.uint16).reshape(-1, BLOCKS).T, self.orders, self.sorted, self.held, strict=True):
+                keys = block[:, None] ^ _FLIPS
+                query, flip = np.nonzero(held[keys])
+                keys = keys[query, flip]
+                low = np.searchsorted(values, keys)
+                count = np.searchsorted(values, keys, "right") - low
+                query = np.repeat(query, count)
+                found = order[np.arange(len(query)) + np.repeat(low - np.cumsum(count) + count, count)]
+                close = np.bitwise_count(part[query] ^ self.prints[found]) <= RADIUS
+                pairs.append((query[close] + start, found[close]))
+        return np.concatenate([q for q, _ in pairs]), np.concatenate([f for _, f in pairs])
 
 
 class Items:
@@ -112,13 +99,11 @@ class Items:
         self.owners, self.shifts = np.repeat(np.arange(len(chosen)), [part.shape[1] for part in chosen])[order], self.shifts[order]
         # where the windows of each known n-gram begin
         self.starts = np.searchsorted(gram[order], np.arange(len(known) + 1))
-        self.indexes = {}
-        for size in WINDOWS:
-            mine = [k for k, n in enumerate(self.sizes) if max(w for w in WINDOWS if w <= n) == size]
-            if mine:
-                ends = [(k, part, shift) for k in mine for part, shift in ((hashed[k][1][:size], 0), (hashed[k][1][-size:], self.sizes[k] - size))]
-                prints = np.concatenate([simhashes(part, size) for _, part, _ in ends])
-                self.indexes[size] = HammingIndex(prints), np.array([k for k, _, _ in ends]), np.array([s for _, _, s in ends])
+        self.index = HammingIndex(np.array([simhash(found) for _, found in hashed], np.uint64))
+        # the least weight that a window of each size needs
+        self.enough: dict[int, float] = {}
+        for size, total in zip(self.sizes, self.totals.tolist(), strict=True):
+            self.enough[size] = min(self.enough.get(size, math.inf), similarity * total - 1e-6)
 
     def _windows(self, item: int, words: np.ndarray) -> np.ndarray:
         """N-grams that a similar text can't all lack, and where they are in the item.
@@ -133,8 +118,8 @@ class Items:
         enough = np.searchsorted(np.cumsum(self.weights[place[order]]), (1 - self.similarity) * self.totals[item] + 1e-9, "right") + 1
         return np.stack([place, at])[:, order[:enough]]
 
-    def _held(self, every: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(text, item, first word)`` wherever a text holds one of an item's windows and enough known n-grams around it."""
+    def _known(self, every: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where items' n-grams begin in a run of words, which they are, and their weight before each word."""
         grams = shingle_hashes(every, WORDS)
         at = np.flatnonzero(self.seen[grams & _LOW])
         place = np.minimum(np.searchsorted(self.known, grams[at]), len(self.known) - 1)
@@ -142,7 +127,10 @@ class Items:
         at, place = at[same], place[same]
         worth = np.zeros(len(every) + 1)
         worth[at + 1] = self.weights[place]
-        worth = np.cumsum(worth)
+        return at, place, np.cumsum(worth)
+
+    def _held(self, at: np.ndarray, place: np.ndarray, worth: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, first word)`` wherever a text holds one of an item's windows and enough known n-grams around it."""
         count = self.starts[place + 1] - self.starts[place]
         entry = np.arange(count.sum()) + np.repeat(self.starts[place] - np.cumsum(count) + count, count)
         at, items = np.repeat(at, count), self.owners[entry]
@@ -162,31 +150,37 @@ class Items:
         both = self.weigh(np.intersect1d(mine, theirs, assume_unique=True))
         return both / (self.weigh(mine) + self.weigh(theirs) - both)
 
-    def _near_ends(self, every: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(text, item, first word)`` wherever a text has a window like one of an item's ends."""
-        most = max(self.indexes)
-        for start in range(0, len(every), PIECE):
-            piece = every[start:start + PIECE + most - 1]
-            sums = prefix_sums(piece)
-            # without one n-gram of an item, a window can't be like it
-            held = np.concatenate([[0], np.cumsum(self.seen[shingle_hashes(piece, WORDS) & _LOW])])
-            for size, (index, items, shifts) in self.indexes.items():
-                if len(piece) < size:
-                    continue
-                windows, near = index.near(simhashes(piece, size, sums)[:PIECE])
-                some = held[windows + size - WORDS + 1] > held[windows]
-                for window, end in zip(windows[some], near[some], strict=True):
-                    at = int(start + window)
-                    text = int(np.searchsorted(ends, at, "right"))
-                    yield text, int(items[end]), max(int(ends[text - 1]) if text else 0, at - int(shifts[end]))
+    def _near_windows(self, every: np.ndarray, worth: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, first word)`` wherever a window of an item's size has a fingerprint near the item's."""
+        least = min(self.enough.values())
+        begins = np.concatenate([[0], ends[:-1]])
+        for text in np.flatnonzero((worth[ends] - worth[begins] >= least) & (ends - begins >= WORDS)).tolist():
+            begin, end = int(begins[text]), int(ends[text])
+            windows = []
+            for size, enough in self.enough.items():
+                width = min(size, end - begin)
+                inside = worth[begin + width - WORDS + 1:end - WORDS + 2] - worth[begin:end - width + 1]
+                # of windows that overlap, those that hold more of the items than their neighbours
+                fullest = inside >= enough
+                if fullest.any():
+                    fullest[1:] &= inside[1:] > inside[:-1]
+                    fullest[:-1] &= inside[:-1] >= inside[1:]
+                    windows += [(size, begin + at, begin + at + width) for at in np.flatnonzero(fullest).tolist()]
+            prints = np.array([simhash(every[first:last]) for _, first, last in windows], np.uint64)
+            for window, item in zip(*(found.tolist() for found in self.index.near(prints)), strict=True):
+                if self.sizes[item] == windows[window][0]:
+                    yield text, item, windows[window][1]
 
     def find(self, texts: list[str | None]) -> list[tuple[int, int, float, int]]:
         """``(text, item, similarity, first word)``, the best place of each item in each text that holds it."""
-        if not self.indexes:
+        if not self.ids:
             return []
         every, ends = hashed_words(texts)
+        if len(every) < WORDS:
+            return []
         best, tried = {}, set()
-        for text, item, begin in chain(self._held(every, ends), self._near_ends(every, ends)):
+        at, place, worth = self._known(every)
+        for text, item, begin in chain(self._held(at, place, worth, ends), self._near_windows(every, worth, ends)):
             if (text, item, begin) in tried:
                 continue
             tried.add((text, item, begin))
