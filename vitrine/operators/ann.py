@@ -1,7 +1,8 @@
 """Cell index over vectors: centroids, nearest-centroid cells and a cell-partitioned layout.
 
 Centroids are fitted with MLlib's distributed k-means (repeated
-nearest-centroid assignment and mean update). Each vector's cell is its
+nearest-centroid assignment and mean update); very many are fitted in two
+levels, so that no task fits or holds them all. Each vector's cell is its
 nearest centroid by Euclidean distance, ties to the smaller cell; appended
 vectors are assigned with the saved centroids, so re-assigning gives the same
 cells. The stored layout is partitioned by ``cell`` so that a search reads
@@ -21,9 +22,15 @@ from pyspark.sql import types as T
 
 from vitrine.session import ship_package
 from vitrine.sources import files
+from vitrine.sources.arrays import BLOCK_BYTES, SharedMatrix
 
-# Largest centroid set, in bytes of float64 coordinates, shipped to every task.
-MAX_CENTROID_BYTES = 256 << 20
+# Most centroids fitted at once; more are fitted in two levels.
+FLAT_CELLS = 4096
+# Vectors per centroid from which the second level is fitted, and the centroids one of its tasks fits at most.
+SAMPLE_PER_CELL = 32
+GROUP_CELLS = 512
+# Vectors compared with a block of centroids at once.
+ASSIGN_ROWS = 1024
 
 
 def default_cells(n_rows: int) -> int:
@@ -31,63 +38,117 @@ def default_cells(n_rows: int) -> int:
     return max(1, int(round(math.sqrt(max(n_rows, 1)))))
 
 
-def check_centroids(centroids: np.ndarray) -> None:
-    size = np.asarray(centroids).size * 8
-    if size > MAX_CENTROID_BYTES:
-        raise ValueError(f"{size} bytes of centroids exceed the broadcast limit {MAX_CENTROID_BYTES}; use fewer cells")
-
-
 def _single(centers) -> np.ndarray:
     """Centroids rounded to single precision, so that a table of floats holds exactly those that cells were assigned by."""
     return np.stack(centers).astype(np.float32).astype(np.float64)
 
 
 def fit_centroids(vectors: DataFrame, vector_col: str = "embedding", n_cells: int | None = None,
-                  seed: int = 42, max_iter: int = 10) -> np.ndarray:
-    """Fit ``n_cells`` centroids (default: rounded sqrt of the row count) with MLlib k-means."""
+                  seed: int = 42, max_iter: int = 10, flat_cells: int = FLAT_CELLS) -> np.ndarray:
+    """Fit ``n_cells`` centroids (default: rounded sqrt of the row count) with MLlib k-means.
+
+    Above ``flat_cells``, k-means fits about the square root of that number, and
+    each of those parts is divided further in tasks of its own.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    feats = vectors.select(array_to_vector(F.col(vector_col)).alias("features"))
     if n_cells is None:
-        n_cells = default_cells(feats.count())
+        n_cells = default_cells(vectors.count())
+    if n_cells > flat_cells:
+        return _fit_two_levels(vectors, vector_col, n_cells, seed, max_iter)
+    feats = vectors.select(array_to_vector(F.col(vector_col)).alias("features"))
     model = KMeans(k=n_cells, seed=seed, maxIter=max_iter, featuresCol="features").fit(feats)
-    centers = _single([np.asarray(c) for c in model.clusterCenters()])
-    check_centroids(centers)
-    return centers
+    return _single([np.asarray(c) for c in model.clusterCenters()])
 
 
-def _assign_kernel(bc):
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cent = bc.value
-        c2 = (cent * cent).sum(1)
-        for vecs in batches:
-            if len(vecs) == 0:
-                yield pd.DataFrame({"cell": pd.Series([], dtype="int32"), "cell_distance": pd.Series([], dtype="float64")})
-                continue
-            x = np.stack([np.asarray(v, dtype=np.float64) for v in vecs])
-            d2 = (x * x).sum(1)[:, None] + c2[None, :] - 2.0 * (x @ cent.T)
+def shares(sizes: np.ndarray, total: int) -> np.ndarray:
+    """``total`` divided in proportion to ``sizes``: whole numbers, at least 1 each."""
+    exact = sizes / sizes.sum() * (total - len(sizes))
+    whole = np.floor(exact).astype(int)
+    whole[np.argsort(whole - exact, kind="stable")[: total - len(sizes) - whole.sum()]] += 1
+    return whole + 1
+
+
+def _group_kernel(vector_col: str, seed: int, rounds: int):
+    """``wanted`` centroids of one group of sampled vectors, by repeated assignment and mean update."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack([np.asarray(v, dtype=np.float64) for v in rows[vector_col]])
+        wanted = int(rows["wanted"].iloc[0])
+        centers = x[np.random.default_rng(seed).choice(len(x), wanted, replace=len(x) < wanted)]
+        for _ in range(rounds):
+            own = ((centers * centers).sum(1)[None, :] - 2.0 * (x @ centers.T)).argmin(1)
+            for c in np.unique(own):
+                centers[c] = x[own == c].mean(0)
+        return pd.DataFrame({"part": int(rows["part"].iloc[0]), "team": int(rows["team"].iloc[0]), "centroid": list(centers)})
+    return run
+
+
+def _fit_two_levels(vectors: DataFrame, vector_col: str, n_cells: int, seed: int, max_iter: int) -> np.ndarray:
+    """Centroids fitted part by part, each part getting its share by its rows.
+
+    A part that is due more than ``GROUP_CELLS`` centroids is dealt at random to
+    several teams, so a third of all vectors in one part still makes small tasks.
+    A team without any sampled vector keeps its part's centroid in place of its own.
+    """
+    roots = fit_centroids(vectors, vector_col, default_cells(n_cells), seed, max_iter)
+    parts = assign_cells(vectors.select(vector_col), roots, vector_col).select(vector_col, F.col("cell").alias("part"))
+    sizes = {r["part"]: r["count"] for r in parts.groupBy("part").count().collect()}
+    held = sorted(sizes)
+    due = dict(zip(held, shares(np.array([sizes[p] for p in held], dtype=float), n_cells)))
+    teams = {p: -(-int(due[p]) // GROUP_CELLS) for p in held}
+    plan = vectors.sparkSession.createDataFrame(
+        [(p, teams[p], int(due[p]), min(1.0, SAMPLE_PER_CELL * int(due[p]) / sizes[p])) for p in held],
+        "part int, teams int, due int, rate double")
+    sample = (
+        parts.join(F.broadcast(plan), "part").where(F.rand(seed) < F.col("rate"))
+        .withColumn("team", F.floor(F.rand(seed + 1) * F.col("teams")).cast("int"))
+        .withColumn("wanted", F.expr("due div teams + if(team < due % teams, 1, 0)")))
+    fitted = sample.groupBy("part", "team").applyInPandas(
+        _group_kernel(vector_col, seed, max_iter), "part int, team int, centroid array<double>").toPandas()
+    found = {key: list(rows["centroid"]) for key, rows in fitted.groupby(["part", "team"])}
+    centers = []
+    for p in held:
+        for team in range(teams[p]):
+            wanted = int(due[p]) // teams[p] + (team < int(due[p]) % teams[p])
+            centers += found.get((p, team), [roots[p]] * wanted)
+    return _single(centers)
+
+
+def _assign_kernel(shared: SharedMatrix):
+    def nearest(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.arange(len(x))
+        best, cell = np.full(len(x), np.inf), np.zeros(len(x), dtype=np.int64)
+        for start, cent in shared.blocks():
+            d2 = (x * x).sum(1)[:, None] + (cent * cent).sum(1)[None, :] - 2.0 * (x @ cent.T)
             # exact distances for the two best cells settle near-ties
-            top2 = np.argsort(d2, axis=1, kind="stable")[:, : min(2, cent.shape[0])]
+            top2 = np.sort(np.argsort(d2, axis=1, kind="stable")[:, :2], axis=1)
             exact = np.sqrt(((x[:, None, :] - cent[top2]) ** 2).sum(2))
-            pick = np.zeros(len(x), dtype=np.int64)
-            if top2.shape[1] == 2:
-                a, b = exact[:, 0], exact[:, 1]
-                prefer_b = (b < a) | ((b == a) & (top2[:, 1] < top2[:, 0]))
-                pick = prefer_b.astype(np.int64)
-            rows = np.arange(len(x))
-            yield pd.DataFrame({"cell": top2[rows, pick].astype(np.int32), "cell_distance": exact[rows, pick]})
+            pick = exact.argmin(1)
+            nearer = exact[rows, pick] < best
+            best = np.where(nearer, exact[rows, pick], best)
+            cell = np.where(nearer, start + top2[rows, pick], cell)
+        return cell, best
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for vecs in batches:
+            found = [nearest(np.stack([np.asarray(v, dtype=np.float64) for v in vecs.iloc[i:i + ASSIGN_ROWS]]))
+                     for i in range(0, len(vecs), ASSIGN_ROWS)]
+            cell, distance = (np.concatenate(part) for part in zip(*found)) if found else ([], [])
+            yield pd.DataFrame({"cell": pd.Series(cell, dtype="int32"), "cell_distance": pd.Series(distance, dtype="float64")})
     return run
 
 
-def assign_cells(df: DataFrame, centroids: np.ndarray, vector_col: str = "embedding") -> DataFrame:
-    """Add ``cell`` (nearest centroid, ties to the smaller cell) and ``cell_distance``."""
+def assign_cells(df: DataFrame, centroids: np.ndarray, vector_col: str = "embedding",
+                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Add ``cell`` (nearest centroid, ties to the smaller cell) and ``cell_distance``.
+
+    Tasks hold ``block_bytes`` of centroids at a time, however many there are.
+    """
     spark = df.sparkSession
     ship_package(spark)
-    check_centroids(centroids)
-    bc = spark.sparkContext.broadcast(np.asarray(centroids, dtype=np.float64))
     schema = T.StructType([T.StructField("cell", T.IntegerType()), T.StructField("cell_distance", T.DoubleType())])
-    udf = F.pandas_udf(_assign_kernel(bc), schema)
+    udf = F.pandas_udf(_assign_kernel(SharedMatrix(spark, centroids, block_bytes)), schema)
     return df.withColumn("_assign", udf(F.col(vector_col))).select("*", "_assign.*").drop("_assign")
 
 

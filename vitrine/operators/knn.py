@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 
 from vitrine.functions.vectors import l2_distance
 from vitrine.session import ship_package
+from vitrine.sources.arrays import BLOCK_BYTES, SharedMatrix
 
 # Largest query set, in bytes of float64 coordinates, shipped whole to every task.
 MAX_BROADCAST_BYTES = 64 << 20
@@ -251,17 +252,23 @@ def _broadcast_scan(queries_local, candidates: DataFrame, c: Side, k: int, radiu
 
 # ------------------------------------------------------ cell-indexed join
 
-def _probe_kernel(bc_centroids, bc_stats, mode: str, k: int, nprobe: int, radius, slack: int):
+def _distances_to_cells(qm: np.ndarray, shared: SharedMatrix, lengths: np.ndarray):
+    """Each query's distances to all centroids, for a bounded slice of queries at a time."""
+    step = max(1, BLOCK_BYTES // (8 * len(lengths)))
+    for part in (qm[start:start + step] for start in range(0, len(qm), step)):
+        d2 = (part * part).sum(1)[:, None] + lengths[None, :] - 2.0 * shared.products(part)
+        yield from np.sqrt(np.maximum(d2, 0.0))
+
+
+def _probe_kernel(shared: SharedMatrix, bc_stats, mode: str, k: int, nprobe: int, radius, slack: int):
     def run(vectors: pd.Series) -> pd.Series:
-        cent = bc_centroids.value
         counts, radii = bc_stats.value
         qm = _matrix(vectors.tolist())
         if qm.shape[0] == 0:
             return pd.Series([], dtype=object)
-        d2 = (qm * qm).sum(1)[:, None] + (cent * cent).sum(1)[None, :] - 2.0 * (qm @ cent.T)
-        dqc = np.sqrt(np.maximum(d2, 0.0))
+        lengths = np.concatenate([(block * block).sum(1) for _, block in shared.blocks()])
         out = []
-        for row in dqc:
+        for row in _distances_to_cells(qm, shared, lengths):
             if mode == "nprobe":
                 cells = np.argsort(row, kind="stable")[:nprobe]
             elif mode == "budget":
@@ -312,7 +319,6 @@ def _indexed_join(queries: DataFrame, q: Side, candidates: DataFrame, c: Side, k
 
     spark = candidates.sparkSession
     sc = spark.sparkContext
-    ann.check_centroids(centroids)
     cells = candidates if "cell" in candidates.columns else ann.assign_cells(candidates, centroids, c.vector)
     stats = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("cell_distance").alias("radius")).collect()
     n_cells = centroids.shape[0]
@@ -324,9 +330,9 @@ def _indexed_join(queries: DataFrame, q: Side, candidates: DataFrame, c: Side, k
     slack = 0
     if exclude and c.path and mode == "exact":
         slack = cells.groupBy(c.path).count().agg(F.max("count")).first()[0] or 0
-    bc_cent = sc.broadcast(np.asarray(centroids, dtype=np.float64))
+    shared = SharedMatrix(spark, centroids)
     bc_stats = sc.broadcast((counts, radii))
-    probe_udf = F.pandas_udf(_probe_kernel(bc_cent, bc_stats, mode, k, nprobe, radius, slack),
+    probe_udf = F.pandas_udf(_probe_kernel(shared, bc_stats, mode, k, nprobe, radius, slack),
                              T.ArrayType(T.IntegerType()))
     qcols = [F.col(q.key).cast("long").alias("_qkey"), F.col(q.vector).alias("_qvec"),
              (F.col(q.path) if q.path else F.lit(None).cast("string")).alias("_qpath")]

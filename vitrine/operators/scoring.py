@@ -20,9 +20,10 @@ from vitrine.functions import scores as S
 from vitrine.functions.vectors import with_scalar
 from vitrine.operators.samples import tier_of
 from vitrine.session import checkpoint_root, ship_package
+from vitrine.sources.arrays import BLOCK_BYTES, SharedMatrix
 
-# Largest head, in bytes of float64 weights, shipped whole to every task.
-MAX_HEAD_BYTES = 512 << 20
+# Scores, over all classes, that a task computes at once.
+SCORE_BYTES = 64 << 20
 
 
 def scored_rows(logits_df: DataFrame, logits_col: str = "logits") -> DataFrame:
@@ -210,53 +211,44 @@ def fit_temperatures(logits_df: DataFrame, coldest: float = 0.01, hottest: float
 
 # ---------------------------------------------------------------- heads
 
-def _check_head_size(*arrays: np.ndarray) -> None:
-    size = sum(a.size for a in arrays) * 8
-    if size > MAX_HEAD_BYTES:
-        raise ValueError(f"head of {size} bytes is too large to ship to every task (limit {MAX_HEAD_BYTES})")
-
-
-def _linear_scorer(bc):
+def _scorer(output: SharedMatrix, bc):
+    """Logits of each vector; ``bc`` holds all parameters but the output weights."""
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         params = bc.value
-        w, b = params["weight"], params["bias"]
+        step = max(1, SCORE_BYTES // (8 * output.shape[0]))
         for vecs in batches:
-            x = np.stack(vecs.to_numpy()).astype(np.float64)
-            logits = x @ w.T + b
-            yield pd.Series(list(logits))
+            logits = []
+            for start in range(0, len(vecs), step):
+                x = np.stack(vecs.iloc[start:start + step].to_numpy()).astype(np.float64)
+                logits += list(output.products(_hidden(x, params)) + params["bias"])
+            yield pd.Series(logits, dtype=object)
     return score
 
 
-def _mlp_scorer(bc):
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        params = bc.value
-        for vecs in batches:
-            x = np.stack(vecs.to_numpy()).astype(np.float64)
-            h = x @ params["hidden_weight"].T
-            if "hidden_bias" in params:
-                h = h + params["hidden_bias"]
-            h = (h - params["bn_mean"]) / np.sqrt(params["bn_var"] + params["bn_eps"]) * params["bn_scale"] + params["bn_shift"]
-            h = np.maximum(h, 0.0)
-            logits = h @ params["weight"].T + params["bias"]
-            yield pd.Series(list(logits))
-    return score
+def _hidden(x: np.ndarray, params: dict[str, np.ndarray]) -> np.ndarray:
+    """Input of the output layer: the hidden layer's values, or the vectors themselves in a linear head."""
+    if "hidden_weight" not in params:
+        return x
+    h = x @ params["hidden_weight"].T
+    if "hidden_bias" in params:
+        h = h + params["hidden_bias"]
+    h = (h - params["bn_mean"]) / np.sqrt(params["bn_var"] + params["bn_eps"]) * params["bn_scale"] + params["bn_shift"]
+    return np.maximum(h, 0.0)
 
 
 def head_logits(df: DataFrame, params: dict[str, np.ndarray], vector_col: str = "embedding",
-                out: str = "logits") -> DataFrame:
+                out: str = "logits", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score vectors with a linear head (``weight``, ``bias``) or an MLP head.
 
     The MLP head also carries ``hidden_weight`` (and optionally
     ``hidden_bias``), batch-norm running ``bn_mean``, ``bn_var``, ``bn_scale``,
     ``bn_shift`` and scalar ``bn_eps``; scoring uses the running statistics and
-    no dropout. Weights are broadcast once; each Arrow batch is one matrix
-    product.
+    no dropout. Classes are scored in blocks, so a task holds ``block_bytes`` of
+    output weights at a time, however many classes there are.
     """
     spark = df.sparkSession
     ship_package(spark)
     arrays = {k: np.asarray(v, dtype=np.float64) for k, v in params.items()}
-    _check_head_size(*arrays.values())
-    bc = spark.sparkContext.broadcast(arrays)
-    maker = _mlp_scorer if "hidden_weight" in arrays else _linear_scorer
-    udf = F.pandas_udf(maker(bc), returnType=T.ArrayType(T.DoubleType()))
+    output = SharedMatrix(spark, arrays.pop("weight"), block_bytes)
+    udf = F.pandas_udf(_scorer(output, spark.sparkContext.broadcast(arrays)), returnType=T.ArrayType(T.DoubleType()))
     return df.withColumn(out, udf(F.col(vector_col)))
