@@ -112,3 +112,16 @@ def test_close_vectors_of_large_norm_keep_all_neighbours():
     exact = np.argsort(((rows[:5, None] - rows[None]) ** 2).sum(-1), axis=1)[:, :19]
     for query in range(5):
         assert set(exact[query]) <= set(near[found == query])
+
+
+def test_large_searches_copy_no_vector_per_query_or_cell(spark):
+    df, _ = _table(spark)
+    centroids = ann.fit_centroids(df, n_cells=6, seed=1)
+    searches = [
+        knn.nearest(df, SIDE, df, SIDE, 7, exclude_same_path=True, max_broadcast_bytes=0),
+        knn.within_radius(df, SIDE, df, SIDE, 0.9, max_broadcast_bytes=0),
+        knn.nearest(df, SIDE, df, SIDE, 7, centroids=centroids, mode="approximate"),
+    ]
+    for found in searches:
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "Generate" not in plan and "CoGroup" not in plan and "Join" not in plan
