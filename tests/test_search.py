@@ -125,3 +125,13 @@ def test_large_searches_copy_no_vector_per_query_or_cell(spark):
     for found in searches:
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert "Generate" not in plan and "CoGroup" not in plan and "Join" not in plan
+
+
+def test_centroids_are_fitted_on_a_bounded_sample(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+
+    df, _ = _table(spark, n=1000)
+    fit, seen = KMeans.fit, []
+    monkeypatch.setattr(KMeans, "fit", lambda self, rows: seen.append(rows.count()) or fit(self, rows))
+    assert len(ann.fit_centroids(df, n_cells=2)) == 2
+    assert 64 < seen[0] < 256
