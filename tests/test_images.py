@@ -186,3 +186,11 @@ def test_grid_encoder_shape():
     feats = enc(batch)
     assert feats.shape == (2, 768)
     assert np.isclose(feats[1, 256 + 16 + 2], batch[1, 1, 14:28, 28:42].mean())
+
+
+def test_decoding_shuffles_no_pixels(spark):
+    scan = spark.createDataFrame([("c/1.jpg", "c", bytearray(b"no image"), 7), ("c/2.jpg", "c", None, 8)], SCAN + ", label int")
+    decoded = img.decode_images(scan, carry=("label",))
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Repartition" not in plan
+    assert sorted((r.image_path, r.label, r.ok, r.data) for r in decoded.collect()) == [("c/1.jpg", 7, False, None), ("c/2.jpg", 8, False, None)]
