@@ -135,3 +135,23 @@ def test_centroids_are_fitted_on_a_bounded_sample(spark, monkeypatch):
     monkeypatch.setattr(KMeans, "fit", lambda self, rows: seen.append(rows.count()) or fit(self, rows))
     assert len(ann.fit_centroids(df, n_cells=2)) == 2
     assert 64 < seen[0] < 256
+
+
+def test_twins_are_searched_in_vectors_gathered_once(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from vitrine.plans import listings
+
+    df, _ = _table(spark, n=20)
+    images = df.groupBy("image_path").agg(F.min("id").alias("id"), F.min_by("embedding", "id").alias("embedding"))
+    samples = images.select("image_path", F.lit(0).alias("label"), F.when(F.col("id") % 2 == 0, "train").otherwise("test").alias("split"))
+    nearest, plans = listings.knn.nearest, []
+
+    def watched(queries, q, candidates, *rest, **named):
+        plans.extend(side._jdf.queryExecution().optimizedPlan().toString() for side in (queries, candidates))
+        return nearest(queries, q, candidates, *rest, **named)
+
+    monkeypatch.setattr(listings.knn, "nearest", watched)
+    twins = {r.image_path: r.twin_path for r in listings.leaked_twins(images, samples, 5.0).collect()}
+    assert len(twins) == 21 and all((twins[r.image_path] is None) == (r.split == "train") for r in samples.collect())
+    assert len(plans) == 2 and not any("Aggregate" in plan or "Join" in plan for plan in plans)
