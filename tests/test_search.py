@@ -127,6 +127,23 @@ def test_large_searches_copy_no_vector_per_query_or_cell(spark):
         assert "Generate" not in plan and "CoGroup" not in plan and "Join" not in plan
 
 
+def test_queries_are_prepared_once_for_all_candidates(monkeypatch):
+    prepared = []
+
+    class Counted(knn._Centred):
+        def __init__(self, matrix):
+            prepared.append(len(matrix))
+            super().__init__(matrix)
+
+    monkeypatch.setattr(knn, "_Centred", Counted)
+    x = np.random.default_rng(3).normal(size=(90, 8)).astype(np.float32)
+    asked = knn._Asked(np.arange(30), x[:30], None, 5, None)
+    for at in range(0, 90, 30):
+        list(asked.offer(np.arange(at, at + 30), x[at:at + 30], np.full(30, None, dtype=object)))
+    exact = np.argsort(((x[:30, None].astype(float) - x[None]) ** 2).sum(-1), axis=1)[:, :5]
+    assert prepared == [30] and asked.ids.tolist() == exact.tolist()
+
+
 def test_centroids_are_fitted_on_a_bounded_sample(spark, monkeypatch):
     from pyspark.ml.clustering import KMeans
 
