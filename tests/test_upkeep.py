@@ -115,6 +115,22 @@ def test_copies_form_one_group(spark):
     assert len(rows) == 31 and {(r.group_path, r.group_size) for r in rows} == {("a/0", 31)}
 
 
+def test_duplicate_groups_gather_each_vector_once(spark):
+    gathered = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            gathered.add(batch.num_rows)
+            yield batch
+
+    store = vectors(spark, n=6)
+    twin = store.where("id = 2").selectExpr("id + 100 AS id", "'a/twin.jpg' AS image_path", "embedding")
+    both = store.union(twin)
+    rows = group_duplicates(both.mapInArrow(counted, both.schema)).collect()
+    assert {(r.image_path, r.group_path, r.group_size) for r in rows} == {("a/twin.jpg", "a/twin.jpg", 2), ("c2/2.jpg", "a/twin.jpg", 2)}
+    assert gathered.value == 7
+
+
 def test_misfiled_image_is_found(spark):
     x = np.eye(2, 768)
     rows = [(i, f"{'shoes' if i < 5 else 'bags'}/{i}", (x[i // 5] + i * 1e-3).tolist()) for i in range(10)]
