@@ -89,6 +89,28 @@ def test_radius_search(spark):
     assert got == want
 
 
+def test_long_vectors_in_a_radius_give_each_pair_once_from_a_table_made_once(spark):
+    rng = np.random.default_rng(3)
+    x = (rng.normal(size=(30, 500))[np.arange(240) % 30] + rng.normal(size=(240, 500)) * 0.02 * (np.arange(240) % 7)[:, None]).astype(np.float32)
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, embedding array<float>")
+    rows = rows.mapInArrow(count, rows.schema)
+    side = knn.Side("id", "embedding")
+    found = {(r.query_key, r.neighbor_key): r.distance for r in knn.within_radius(
+        rows, side, rows, side, 2.0, max_broadcast_bytes=0, block_rows=16, chunk_queries=50, above=True).collect()}
+    d = np.sqrt(((x[:, None].astype(float) - x[None]) ** 2).sum(2))
+    want = {(i, j): d[i, j] for i in range(240) for j in range(i + 1, 240) if d[i, j] < 2.0}
+    assert 100 < len(want) and found.keys() == want.keys()
+    assert all(abs(found[p] - want[p]) < 1e-9 for p in want)
+    assert made.value <= 2 * len(x)  # to measure the table and to write it
+
+
 def test_incremental_similar_items_equal_full_rebuild(spark):
     from pyspark.sql import functions as F
 
